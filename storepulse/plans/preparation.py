@@ -106,7 +106,19 @@ SELECT store, date, weekly_sales, holiday_flag, temperature, fuel_price, cpi, un
 
 
 def sort_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned panel in store, then date order, with each row's 1-based position."""
-    numbered = number_rows(tables.store_sales(spark, tables_dir), ["store", "date"])
+    """The cleaned panel in store, then date order, with each row's 1-based position.
+
+    Rows equal in store and date are further ordered by their other columns,
+    so only exact copies share an interchangeable position.
+    """
+    numbered = number_rows(tables.store_sales(spark, tables_dir), PANEL_COLUMNS)
     return numbered.select("position", *PANEL_COLUMNS)
 
+
+SORT_PANEL_SQL = """
+SELECT row_number() OVER (ORDER BY store NULLS LAST, date NULLS LAST, weekly_sales NULLS LAST,
+         holiday_flag NULLS LAST, temperature NULLS LAST, fuel_price NULLS LAST, cpi NULLS LAST,
+         unemployment NULLS LAST) AS position, *
+FROM store_sales
+"""
+

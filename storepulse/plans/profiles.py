@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.operators import approx, histograms, profiling, quality, trends
 from storepulse.plans import sqlparts as q
+from storepulse.schemas import PANEL_COLUMNS
 from storepulse.sources import tables
 
 
@@ -38,8 +39,16 @@ SCHEMA_PROFILE_SQL = " UNION ALL ".join(
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The first five cleaned rows in store, date order."""
-    return profiling.preview_rows(tables.store_sales(spark, tables_dir), n)
+    """The first five cleaned rows in store, date order (then by the other columns)."""
+    return profiling.preview_rows(tables.store_sales(spark, tables_dir), n, PANEL_COLUMNS)
+
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM store_sales
+ORDER BY store NULLS LAST, date NULLS LAST, weekly_sales NULLS LAST, holiday_flag NULLS LAST,
+         temperature NULLS LAST, fuel_price NULLS LAST, cpi NULLS LAST, unemployment NULLS LAST
+LIMIT 5
+"""
 
 
 def store_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,26 +106,66 @@ SELECT month, CAST(row_number() OVER (ORDER BY s, d, month) AS INTEGER) AS first
 """
 
 
+def _histogram_sql(column: str, bins: int | None = None) -> str:
+    """DuckDB statement of ``histograms.histogram``; ``bins=None`` sizes the bins automatically."""
+    auto = ("CASE WHEN hi0 = lo0 THEN 1 ELSE CAST(ceil((hi0 - lo0) / least(greatest("
+            "2.0 * (q3 - q1) / cbrt(n), (hi0 - lo0) / sqrt(n) / 2.0), (hi0 - lo0) / (log2(n) + 1.0))) "
+            "AS BIGINT) END")
+    nbins = str(bins) if bins else auto
+    return f"""
+WITH v AS (SELECT CAST({column} AS DOUBLE) AS x FROM store_sales
+           WHERE {column} IS NOT NULL AND NOT isnan({column})),
+s AS (SELECT COUNT(*) AS n, MIN(x) AS lo0, MAX(x) AS hi0,
+             quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM v),
+p AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi, {nbins} AS nb
+      FROM s WHERE n > 0),
+b AS (SELECT lo, nb, (hi - lo) / nb AS width FROM p),
+g AS (SELECT x, lo, width, nb,
+             CAST(least(greatest(floor((x - lo) / width), 0), nb - 1) AS BIGINT) AS guess FROM v, b),
+c AS (SELECT CASE WHEN x < lo + guess * width THEN guess - 1
+                  WHEN x >= lo + (guess + 1) * width AND guess < nb - 1 THEN guess + 1
+                  ELSE guess END AS bin, COUNT(*) AS n
+      FROM g GROUP BY 1),
+allbins AS (SELECT unnest(range(nb)) AS bin, lo, width FROM b)
+SELECT CAST(a.bin AS INTEGER) AS bin, a.lo + a.bin * a.width AS lower,
+       a.lo + (a.bin + 1) * a.width AS upper, COALESCE(c.n, 0) AS n
+FROM allbins a LEFT JOIN c ON a.bin = c.bin
+"""
+
+
 def cpi_histogram(spark: SparkSession, tables_dir: str, bins: int = 40) -> DataFrame:
     """CPI in 40 equal-width bins."""
     return histograms.histogram(tables.store_sales(spark, tables_dir), "cpi", bins)
 
 
+CPI_HISTOGRAM_SQL = _histogram_sql("cpi", 40)
+
+
 def fuel_price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fuel price in automatically sized equal-width bins."""
     return histograms.histogram(tables.store_sales(spark, tables_dir), "fuel_price")
 
 
+FUEL_PRICE_HISTOGRAM_SQL = _histogram_sql("fuel_price")
+
+
 def temperature_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature in automatically sized equal-width bins."""
     return histograms.histogram(tables.store_sales(spark, tables_dir), "temperature")
 
 
+TEMPERATURE_HISTOGRAM_SQL = _histogram_sql("temperature")
+
+
 def unemployment_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unemployment in automatically sized equal-width bins."""
     return histograms.histogram(tables.store_sales(spark, tables_dir), "unemployment")
 
 
+UNEMPLOYMENT_HISTOGRAM_SQL = _histogram_sql("unemployment")
+
+
 def holiday_calendar_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose holiday flag disagrees with the holiday calendar."""
     return quality.holiday_calendar_check(tables.store_sales(spark, tables_dir),

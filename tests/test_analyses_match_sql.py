@@ -21,11 +21,13 @@ EXACT = [
     "store_sales_trends", "month_sales_ranking", "holiday_month_sales_ranking",
     "yearly_sales_growth", "december_weekly_sales", "holiday_sales_by_store_date",
     "holiday_month_sales_in_years", "holiday_period_summary", "holiday_uplift_by_month",
+    "store_week_sequence",
 ]
 PROFILES = [
     "null_counts", "schema_profile", "store_value_counts", "holiday_value_counts",
     "temp_category_counts", "monthly_sales_series", "distinct_months",
-    "holiday_calendar_check", "duplicate_store_weeks",
+    "holiday_calendar_check", "duplicate_store_weeks", "preview_rows", "cpi_histogram",
+    "fuel_price_histogram", "temperature_histogram", "unemployment_histogram",
 ]
 # Moments depend on summation order; compared to a relative tolerance.
 MOMENTS = [
@@ -58,6 +60,11 @@ def test_profiles(spark, odd_dir, name):
     _check(spark, odd_dir, profiles, name)
 
 
+@pytest.mark.parametrize("name", PROFILES)
+def test_profiles_on_medium_tables(spark, medium_dir, name):
+    _check(spark, medium_dir, profiles, name)
+
+
 @pytest.mark.parametrize("name", MOMENTS)
 def test_moments(spark, odd_dir, name):
     _check(spark, odd_dir, analyses, name, rel=1e-9)
