@@ -67,3 +67,9 @@ def test_ingest_writes_targets_and_quarantine(spark, odd_dir):
     totals = audit.agg(F.sum("data_rows"), F.sum("rejected_rows")).first()
     assert totals[0] == loaded.count()
     assert totals[1] == quarantine.count()
+
+
+def test_dashboard_matches_sql(spark, odd_dir):
+    from storepulse.plans import dashboard
+    actual = _rows(dashboard.sales_dashboard_refresh(spark, odd_dir))
+    assert_same_rows(actual, duckdb_rows(odd_dir, dashboard.SALES_DASHBOARD_REFRESH_SQL))
