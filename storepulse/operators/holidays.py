@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions import calendar as cal
@@ -34,33 +34,45 @@ def holiday_period_summary(df: DataFrame, excluded_year: int = 2012, month: int
                            month_name: str = "November") -> DataFrame:
     """Mean, highest and lowest sales for holiday, non-holiday and November segments.
 
-    One partial aggregate by (holiday_flag, is November) feeds all segments,
-    so the table is scanned once. Segments per flag value come first (a null
-    flag gives a second 'Non-Holiday' row); the two November segments always
-    return one row each, holding nulls when no row matches.
+    One aggregate by holiday flag carries both the whole-period and the
+    in-month figures, so the table is scanned and shuffled once; the
+    segments are read off that small result. Segments per flag value come
+    first (a null flag gives a second 'Non-Holiday' row); the two November
+    segments always return one row each, holding nulls when no row matches.
     """
+    sales = F.col("weekly_sales")
+    in_month = cal.month_of("date") == month
+    month_sales = F.when(in_month, sales)
     base = (df.where(cal.outside_year("date", excluded_year))
-            .groupBy("holiday_flag", (cal.month_of("date") == month).alias("_in_month"))
-            .agg(exact.unscaled_sum("weekly_sales").alias("_s"),
-                 F.count("weekly_sales").alias("_n"),
-                 F.max("weekly_sales").alias("_max"),
-                 F.min("weekly_sales").alias("_min")))
-    merged = [
-        F.try_divide(F.sum("_s").cast("double"),
-                     F.sum("_n").cast("double") * float(10 ** exact.SCALE)).alias("avg_weekly_sales"),
-        F.max("_max").alias("max_weekly_sales"),
-        F.min("_min").alias("min_weekly_sales"),
-    ]
+            .groupBy("holiday_flag")
+            .agg(exact.unscaled_sum(sales).alias("_s"), F.count(sales).alias("_n"),
+                 F.max(sales).alias("_max"), F.min(sales).alias("_min"),
+                 exact.unscaled_sum(month_sales).alias("_ms"), F.count(month_sales).alias("_mn"),
+                 F.max(month_sales).alias("_mmax"), F.min(month_sales).alias("_mmin")))
+
+    def mean(total: Column, count: Column) -> Column:
+        return F.try_divide(total.cast("double"), count.cast("double") * float(10 ** exact.SCALE))
+
     cols = ["period", "avg_weekly_sales", "max_weekly_sales", "min_weekly_sales"]
-    result = (base.groupBy("holiday_flag").agg(*merged)
-              .select(F.when(F.col("holiday_flag") == 1, "Holiday").otherwise("Non-Holiday").alias("period"),
-                      *cols[1:], F.lit(0).alias("_part"), F.col("holiday_flag").alias("_flag")))
-    for part, (flag, label) in enumerate(((1, "Holiday"), (0, "Non-Holiday")), start=1):
-        segment = (base.where(F.col("_in_month") & (F.col("holiday_flag") == flag)).agg(*merged)
-                   .select(F.lit(f"{month_name} {label}").alias("period"), *cols[1:],
-                           F.lit(part).alias("_part"), F.lit(None).cast("int").alias("_flag")))
-        result = result.unionByName(segment)
-    return result.orderBy("_part", asc("_flag")).select(*cols)
+    per_flag = F.struct(
+        F.when(F.col("holiday_flag") == 1, "Holiday").otherwise("Non-Holiday").alias("period"),
+        mean(F.col("_s"), F.col("_n")).alias("avg_weekly_sales"),
+        F.col("_max").alias("max_weekly_sales"), F.col("_min").alias("min_weekly_sales"),
+        F.lit(0).alias("_part"), F.col("holiday_flag").alias("_flag"))
+
+    def segment(flag: int, label: str, part: int) -> Column:
+        pick = F.col("holiday_flag") == flag
+        return F.struct(
+            F.lit(f"{month_name} {label}").alias("period"),
+            mean(F.sum(F.when(pick, F.col("_ms"))), F.sum(F.when(pick, F.col("_mn")))).alias("avg_weekly_sales"),
+            F.max(F.when(pick, F.col("_mmax"))).alias("max_weekly_sales"),
+            F.min(F.when(pick, F.col("_mmin"))).alias("min_weekly_sales"),
+            F.lit(part).alias("_part"), F.lit(None).cast("int").alias("_flag"))
+
+    # The grouped result has one row per flag value, so gathering it into one row is bounded.
+    rows = base.agg(F.concat(F.collect_list(per_flag),
+                             F.array(segment(1, "Holiday", 1), segment(0, "Non-Holiday", 2))).alias("_rows"))
+    return rows.select(F.inline("_rows")).orderBy("_part", asc("_flag")).select(*cols)
 
 
 def holiday_uplift_by_month(df: DataFrame, months: Sequence[int] = HOLIDAY_MONTHS,

@@ -112,20 +112,17 @@ def yearly_totals(df: DataFrame) -> DataFrame:
 def yearly_sales_growth(df: DataFrame) -> DataFrame:
     """Yearly sales and growth against the previous calendar year.
 
-    The previous year is matched by ``year - 1``, so a missing year gives a
-    null rather than a comparison with an older one. The yearly table holds
-    one row per year, so the self join is small.
+    The yearly totals (one row per year) are read in year order; the prior
+    row counts as the previous year only when it is exactly ``year - 1``, so
+    a missing year gives a null rather than a comparison with an older one.
+    The window runs over the few yearly rows, after the one aggregate.
     """
     years = yearly_totals(df)
-    cur, prev = years.alias("cur"), years.alias("prev")
-    joined = cur.join(prev, F.col("cur.year") == F.col("prev.year") + 1, "left")
-    out = joined.select(
-        F.col("cur.year").alias("year"),
-        F.col("cur.total_sales").alias("total_sales"),
-        F.col("prev.total_sales").alias("previous_year_sales"),
-        (F.try_divide(F.col("cur.total_sales") - F.col("prev.total_sales"),
-                      F.col("prev.total_sales")) * 100).alias("year_growth_percentage"))
-    return sort_by(out, "year")
+    in_order = Window.orderBy(asc("year"))
+    prev = F.when(F.lag("year").over(in_order) == F.col("year") - 1, F.lag("total_sales").over(in_order))
+    out = years.select("year", "total_sales", prev.alias("previous_year_sales"))
+    growth = F.try_divide(F.col("total_sales") - F.col("previous_year_sales"), F.col("previous_year_sales")) * 100
+    return sort_by(out.withColumn("year_growth_percentage", growth), "year")
 
 
 def monthly_sales_series(df: DataFrame) -> DataFrame:

@@ -177,3 +177,10 @@ def test_joined_aggregates_scan_once(spark, small_dir):
 def test_projection_reaches_the_scan(spark, small_dir):
     plan = _plan(analyses.cpi_sales_corr(spark, small_dir))
     assert "ReadSchema: struct<weekly_sales:double,cpi:double>" in plan
+
+
+def test_segment_and_growth_reports_scan_once(spark, small_dir):
+    for job in (analyses.holiday_period_summary, analyses.yearly_sales_growth):
+        df = job(spark, small_dir)
+        df.write.format("noop").mode("overwrite").save()
+        assert _plan(df).count("FileScan") == 1
