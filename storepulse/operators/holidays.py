@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import calendar as cal
 from storepulse.functions import exact
-from storepulse.operators.ordering import asc, desc, sort_by
+from storepulse.operators.ordering import asc, broadcast_if_small, desc, sort_by
 
 HOLIDAY_MONTHS = (2, 9, 11, 12)
 
@@ -85,3 +85,29 @@ def holiday_uplift_by_month(df: DataFrame, months: Sequence[int] = HOLIDAY_MONTH
                 exact.exact_mean(F.when(flag == 0, F.col("weekly_sales"))).alias("avg_non_holiday_sales")))
     h, n = F.col("avg_holiday_sales"), F.col("avg_non_holiday_sales")
     return sort_by(out.withColumn("percent_increase", F.try_divide(h - n, n) * 100), "month")
+
+
+def holiday_uplift_by_holiday(df: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per named holiday week: mean sales that week against the other weeks of its month.
+
+    Holiday weeks come from the calendar (broadcast after a size check), not
+    from the rows' flags. The comparison base is the mean sales of the same
+    year and month outside calendar holiday weeks; both sides are small
+    aggregates joined on (year, month).
+    """
+    weeks = broadcast_if_small(calendar.select(F.col("week_date"), F.col("holiday_name")))
+    tagged = (df.where(F.col("date").isNotNull())
+              .join(weeks, F.col("date") == F.col("week_date"), "left"))
+    sales = F.col("weekly_sales")
+    holiday_weeks = (tagged.where(F.col("holiday_name").isNotNull())
+                     .groupBy("holiday_name", "week_date")
+                     .agg(exact.exact_mean(sales).alias("avg_holiday_week_sales"))
+                     .withColumns({"year": cal.year_of("week_date"), "month": cal.month_of("week_date")}))
+    others = (tagged.where(F.col("holiday_name").isNull())
+              .groupBy(cal.year_of("date").alias("year"), cal.month_of("date").alias("month"))
+              .agg(exact.exact_mean(sales).alias("avg_other_weeks_sales")))
+    h, n = F.col("avg_holiday_week_sales"), F.col("avg_other_weeks_sales")
+    out = (holiday_weeks.join(others, ["year", "month"], "left")
+           .select("holiday_name", "week_date", "avg_holiday_week_sales", "avg_other_weeks_sales",
+                   (F.try_divide(h - n, n) * 100).alias("percent_increase")))
+    return sort_by(out, "week_date")

@@ -111,3 +111,15 @@ def store_quarter_totals(df: DataFrame, measure: str = "quarter") -> DataFrame:
     total = F.sum(measure) if measure == "quarter" else exact.exact_sum(measure)
     out = keyed.groupBy("store", "quarter").agg(total.alias("sum_quarter"))
     return sort_by(out, "store", "quarter")
+
+
+def store_quarter_sales(df: DataFrame) -> DataFrame:
+    """Total sales and weeks per store, year and calendar quarter.
+
+    The year is kept so that partial quarters at either end of the history
+    can be told apart from full ones.
+    """
+    out = (df.groupBy("store", cal.year_of("date").alias("year"), cal.quarter_of("date").alias("quarter"))
+           .agg(exact.exact_sum("weekly_sales").alias("total_sales"),
+                F.count(F.lit(1)).alias("weeks")))
+    return sort_by(out, "store", "year", "quarter")

@@ -140,3 +140,16 @@ def december_weekly_sales(df: DataFrame, month: int = 12) -> DataFrame:
            .agg(exact.exact_mean("weekly_sales").alias("avg_weekly_sales")))
     return sort_by(out.select("date", "week_number", "holiday_flag", "avg_weekly_sales"),
                    "date", "holiday_flag")
+
+
+def month_sales_by_year(df: DataFrame) -> DataFrame:
+    """Total sales per year and month (whole number) and each month's rank within its year.
+
+    The ranking window holds at most twelve rows per year, after the aggregate.
+    """
+    out = (df.where(F.col("date").isNotNull())
+           .groupBy(cal.year_of("date").alias("year"), cal.month_of("date").alias("month"))
+           .agg(exact.rounded_sum("weekly_sales", 0).cast("long").alias("sum_weekly_sales")))
+    in_year = Window.partitionBy("year").orderBy(desc("sum_weekly_sales"), asc("month"))
+    return sort_by(out.withColumn("rank_in_year", F.row_number().over(in_year).cast("int")),
+                   "year", "rank_in_year")
