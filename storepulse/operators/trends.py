@@ -153,3 +153,18 @@ def month_sales_by_year(df: DataFrame) -> DataFrame:
     in_year = Window.partitionBy("year").orderBy(desc("sum_weekly_sales"), asc("month"))
     return sort_by(out.withColumn("rank_in_year", F.row_number().over(in_year).cast("int")),
                    "year", "rank_in_year")
+
+
+def store_sales_growth(df: DataFrame) -> DataFrame:
+    """Per store, yearly sales and growth against the store's previous calendar year.
+
+    Each store's window holds one row per year, after the aggregate, however
+    many rows the store has.
+    """
+    years = (df.groupBy("store", cal.year_of("date").alias("year"))
+             .agg(exact.exact_sum("weekly_sales").alias("total_sales")))
+    in_order = Window.partitionBy("store").orderBy(asc("year"))
+    prev = F.when(F.lag("year").over(in_order) == F.col("year") - 1, F.lag("total_sales").over(in_order))
+    out = years.withColumn("previous_year_sales", prev)
+    growth = F.try_divide(F.col("total_sales") - F.col("previous_year_sales"), F.col("previous_year_sales")) * 100
+    return sort_by(out.withColumn("year_growth_percentage", growth), "store", "year")

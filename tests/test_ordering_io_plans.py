@@ -184,3 +184,33 @@ def test_segment_and_growth_reports_scan_once(spark, small_dir):
         df = job(spark, small_dir)
         df.write.format("noop").mode("overwrite").save()
         assert _plan(df).count("FileScan") == 1
+
+
+def test_manifest_load_reads_each_csv_into_its_table(spark):
+    from storepulse.schemas import RAW
+    folder = tempfile.mkdtemp(prefix="storepulse-manifest-")
+    first, second = os.path.join(folder, "a.csv"), os.path.join(folder, "b.csv")
+    with open(first, "w") as handle:
+        handle.write("Store,Date,Weekly_Sales,Holiday_Flag,Temperature,Fuel_Price,CPI,Unemployment\n"
+                     "1,05-02-2010,1643690.9,0,42.31,2.572,211.0963582,8.106\n")
+    with open(second, "w") as handle:
+        handle.write("store,date,holiday_flag,weekly_sales,temperature,fuel_price,cpi,unemployment\n"
+                     "2,12-02-2010,1,100.5,NA,2.5,210.1,\n3,19-02-2010,0,99.5,40,2.5,210.1,7.1\n")
+    loaded = catalog.csv_manifest_load(spark, {"manifest_a": first, "manifest_b": second},
+                                       schemas={"manifest_a": RAW, "manifest_b": RAW})
+    assert loaded["manifest_a"].count() == 1
+    rows = spark.table("manifest_b").orderBy("Store").collect()
+    assert [(r.Store, r.Date, r.Weekly_Sales, r.Holiday_Flag, r.Temperature, r.Unemployment) for r in rows] == [
+        (2, "12-02-2010", 100.5, 1, None, None), (3, "19-02-2010", 99.5, 0, 40.0, 7.1)]
+    inferred = catalog.csv_to_table(spark, "manifest_inferred", first)
+    assert inferred.columns[:2] == ["Store", "Date"] and inferred.count() == 1
+
+
+def test_column_names_and_date_text(spark):
+    from storepulse.operators import cleaning
+    df = spark.createDataFrame([(1, "5-2-2010")], "Store int, Date string")
+    out = cleaning.normalize_dates(cleaning.normalize_column_names(df))
+    assert out.columns == ["store", "date"] and out.first().date == "2010-02-05"
+    assert cleaning.parse_iso_dates(out).first().date.isoformat() == "2010-02-05"
+    with pytest.raises(ValueError):
+        cleaning.normalize_column_names(spark.createDataFrame([(1, 2)], "A int, a_ int").toDF("A", "a"))
