@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from storepulse.operators import feed
 from storepulse.operators.ordering import number_rows, number_within
