@@ -213,3 +213,14 @@ def test_column_names_and_date_text(spark):
     assert cleaning.parse_iso_dates(out).first().date.isoformat() == "2010-02-05"
     with pytest.raises(ValueError):
         cleaning.normalize_column_names(spark.createDataFrame([(1, 2)], "A int, a_ int").toDF("A", "a"))
+
+
+def test_hot_key_rows_spread_over_tasks(spark):
+    # One key holds half of all rows, as copies of a single row.
+    from pyspark.sql import functions as F
+    hot = spark.range(4000).select(F.lit(1).alias("k"), F.lit(0).alias("v"))
+    rest = spark.range(4000).select((F.col("id") % 97).alias("k"), F.col("id").alias("v"))
+    numbered = number_rows(hot.unionByName(rest), ["k", "v"], partitions=8)
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sum(sizes) == 8000
+    assert max(sizes) <= 8000 // 4
