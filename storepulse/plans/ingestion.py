@@ -110,19 +110,20 @@ def _bad(name: str) -> str:
 
 FEED_CLASSIFICATION_SQL = f"""
 WITH hdr AS (
-  SELECT file_path, list_transform(string_split(regexp_replace(line, '\\r$', ''), ','), lambda x: lower(trim(x))) AS header
+  SELECT file_path, list_transform(string_split(rtrim(line, chr(13)), ','), lambda x: lower(trim(x))) AS header,
+         rtrim(line, chr(13)) AS header_line
   FROM sales_feed_lines WHERE line_no = 1
 ), f AS (
-  SELECT l.file_path, l.line_no, l.line, m.target_table, h.header,
-         list_transform(string_split(regexp_replace(l.line, '\\r$', ''), ','), lambda x: trim(x)) AS fields
+  SELECT l.file_path, l.line_no, l.line, m.target_table, h.header, h.header_line,
+         list_transform(string_split(rtrim(l.line, chr(13)), ','), lambda x: trim(x)) AS fields
   FROM sales_feed_lines l JOIN feed_files m ON l.file_path = m.file_path
   LEFT JOIN hdr h ON l.file_path = h.file_path
 ), b AS (
   SELECT *, {", ".join(_bound(n) for n in _NAMES)} FROM f
 ), c AS (
   SELECT *, CASE
-      WHEN line_no = 1 OR list_sort(list_transform(fields, lambda x: lower(x))) = {_SORTED_NAMES} THEN 'header'
-      WHEN trim(regexp_replace(line, '\\r$', '')) = '' THEN 'blank'
+      WHEN line_no = 1 OR rtrim(line, chr(13)) = header_line THEN 'header'
+      WHEN trim(rtrim(line, chr(13))) = '' THEN 'blank'
       WHEN header IS NULL OR len(fields) <> len(header)
            OR {" OR ".join(_bad(n) for n in _NAMES if n != "date")} THEN 'rejected'
       ELSE 'loaded' END AS outcome
@@ -133,7 +134,7 @@ WITH hdr AS (
     TRY_CAST(t_weekly_sales AS DOUBLE) AS weekly_sales, TRY_CAST(t_holiday_flag AS INTEGER) AS holiday_flag,
     TRY_CAST(t_temperature AS DOUBLE) AS temperature, TRY_CAST(t_fuel_price AS DOUBLE) AS fuel_price,
     TRY_CAST(t_cpi AS DOUBLE) AS cpi, TRY_CAST(t_unemployment AS DOUBLE) AS unemployment,
-    trim(regexp_replace(line, '\\r$', '')) = '' AS is_blank
+    trim(rtrim(line, chr(13))) = '' AS is_blank
   FROM c
 )"""
 

@@ -72,6 +72,7 @@ def _plain_parse(lines, files):
     listed = {f[0]: f[1] for f in files}
     headers = {p: [x.strip() for x in line.rstrip("\r").lower().split(",")]
                for p, n, line in lines if n == 1}
+    header_lines = {p: line.rstrip("\r") for p, n, line in lines if n == 1}
     out = {}
     for path, no, line in lines:
         if path not in listed or no == 1:
@@ -80,8 +81,7 @@ def _plain_parse(lines, files):
         if line.rstrip("\r").strip() == "":
             continue
         header = headers.get(path)
-        if header is not None and sorted(f.strip().lower() for f in fields) == sorted(header) \
-                and "unemployment" in header:
+        if line.rstrip("\r") == header_lines.get(path):
             continue
         ok = header is not None and len(fields) == len(header)
         values = {}
