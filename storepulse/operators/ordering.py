@@ -55,6 +55,18 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input arrives in fewer partitions than cores.
+
+    Meant for CPU-heavy per-row work on inputs with few splits (one large
+    Parquet row group, one small streaming batch). Inputs that already have at
+    least one partition per core, as large tables do, are left as they are,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def number_rows(df: DataFrame, order: Sequence, name: str = "position",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order``.
