@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 # Values are summed as integer multiples of 10^-SCALE.
 SCALE = 6
 _UNSCALED = "decimal(38,0)"
+# Below this bound, 2 * |a| + b of two such integers fits in a 64-bit long.
+_LONG_SAFE = 10 ** 18
 
 
 def _col(c) -> Column:
@@ -60,9 +62,15 @@ def round_half_up_ratio(numerator: Column, denominator: Column, places: int) ->
     """
     num = numerator.cast(_UNSCALED)
     den = denominator.cast(_UNSCALED)
+    # Values below 10^18 take a 64-bit path; larger ones stay in decimal arithmetic.
+    small = (F.abs(num) < F.lit(_LONG_SAFE)) & (den < F.lit(_LONG_SAFE))
+    num_l, den_l = num.cast("long"), den.cast("long")
+    q_long = F.abs(num_l) * 2 + den_l
+    rounded_long = F.call_function("div", q_long, den_l * 2)
     q = (F.abs(num) * 2 + den).cast(_UNSCALED)
-    rounded = F.when(den > 0, _floor_div(q, (den * 2).cast(_UNSCALED)))
-    return (F.signum(num) * rounded.cast("double")) / float(10 ** places) + F.lit(0.0)
+    rounded = F.when(den > 0, F.when(small, rounded_long.cast("double"))
+                     .otherwise(_floor_div(q, (den * 2).cast(_UNSCALED)).cast("double")))
+    return (F.signum(num) * rounded) / float(10 ** places) + F.lit(0.0)
 
 
 def _floor_div(a: Column, b: Column) -> Column:
