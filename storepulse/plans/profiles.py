@@ -121,12 +121,12 @@ p AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
              CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi, {nbins} AS nb
       FROM s WHERE n > 0),
 b AS (SELECT lo, nb, (hi - lo) / nb AS width FROM p),
-g AS (SELECT x, lo, width, nb,
-             CAST(least(greatest(floor((x - lo) / width), 0), nb - 1) AS BIGINT) AS guess FROM v, b),
+g AS (SELECT x, (SELECT lo FROM b) AS lo, (SELECT width FROM b) AS width, (SELECT nb FROM b) AS nb FROM v),
+g2 AS (SELECT *, CAST(least(greatest(floor((x - lo) / width), 0), nb - 1) AS BIGINT) AS guess FROM g),
 c AS (SELECT CASE WHEN x < lo + guess * width THEN guess - 1
                   WHEN x >= lo + (guess + 1) * width AND guess < nb - 1 THEN guess + 1
                   ELSE guess END AS bin, COUNT(*) AS n
-      FROM g GROUP BY 1),
+      FROM g2 GROUP BY 1),
 allbins AS (SELECT unnest(range(nb)) AS bin, lo, width FROM b)
 SELECT CAST(a.bin AS INTEGER) AS bin, a.lo + a.bin * a.width AS lower,
        a.lo + (a.bin + 1) * a.width AS upper, COALESCE(c.n, 0) AS n
