@@ -5,10 +5,10 @@ task folds a hot store into one small buffer before the shuffle, so a store
 holding a third of all rows costs no more than any other. Means are exact
 (see ``functions.exact``) and therefore independent of partitioning.
 
-Where the original analysis joined two per-store aggregates of the same
-table on ``store``, one aggregate computes both sides; the join's only
-visible effect, that a null store never matches, is kept by nulling the
-second measure for the null store.
+Reports that set two per-store measures side by side are one aggregate,
+not a join of two aggregates of the same table; the join's only visible
+effect, that a null store never matches, is kept by nulling the second
+measure for the null store.
 """
 
 from __future__ import annotations
@@ -103,8 +103,9 @@ def store_temp_category_counts(df: DataFrame, count_name: str = "temp_cat_count"
 def store_quarter_totals(df: DataFrame, measure: str = "quarter") -> DataFrame:
     """Per store and quarter, the sum of ``measure``.
 
-    The original report sums the quarter number itself (so each group holds
-    quarter times its row count); pass ``measure="weekly_sales"`` for sales.
+    By default the report sums the quarter number itself (so each group holds
+    quarter times its row count); pass ``measure="weekly_sales"`` for sales,
+    or use ``store_quarter_sales`` for sales per year and quarter.
     """
     q = cal.quarter_of("date").alias("quarter")
     keyed = df.select("store", q, *([] if measure == "quarter" else [measure]))

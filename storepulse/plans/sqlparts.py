@@ -1,4 +1,4 @@
-"""DuckDB expressions shared by the reference statements of the jobs.
+"""DuckDB expressions shared by the jobs' DuckDB statements.
 
 They restate the library's exact arithmetic: values scaled to millionths
 and summed as integers, half-away-from-zero rounding in integer arithmetic,

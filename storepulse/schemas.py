@@ -1,6 +1,6 @@
 """Schemas of the panel's stages and of the export feed.
 
-The declared types are the contract: every stage is built with an explicit
+The declared types are binding: every stage is built with an explicit
 ``StructType`` rather than inferred, so a CSV with an odd header cannot
 silently change a column's type.
 """
