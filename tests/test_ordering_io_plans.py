@@ -37,10 +37,10 @@ def test_number_within_matches_a_brute_force_count(spark):
     assert {(r.g, r.o, r.v): r.rank for r in got} == expected
 
 
-def test_csv_round_trip_replaces_and_binds_by_header(spark):
+def test_csv_round_trip_replaces_and_binds_by_header(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="storepulse-csv-")
     path = os.path.join(folder, "panel")
-    df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "store_sales.parquet"))
+    df = spark.read.parquet(os.path.join(odd_dir, "store_sales.parquet"))
     csv_io.csv_sink(df.limit(50), path)
     csv_io.csv_sink(df, path)
     back = csv_io.csv_scan(spark, path, CLEANED, strict=True)
