@@ -9,7 +9,8 @@ group keys so that results are repeatable.
 partitioned on the order plus a unique tie-breaker (so one hot key, or many
 copies of one row, still spread over many tasks), each task numbers its
 rows, and one count per task gives each task its offset. The numbered rows
-are checkpointed, so the numbering survives lost executors and is read once.
+are written once to the shared checkpoint folder, so the numbering survives
+lost executors and is computed once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.session import checkpoint_dir
+from storepulse.session import materialize
 
 _TIE = "__row_tie"
 _PART = "__row_part"
@@ -75,7 +76,6 @@ def number_rows(df: DataFrame, order: Sequence, name: str = "position",
     equal in every key get consecutive positions in an unspecified order.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [asc(k) if isinstance(k, str) else k for k in order] + [F.col(_TIE).asc()]
     ranged = (df.withColumn(_TIE, F.monotonically_increasing_id())
@@ -83,8 +83,8 @@ def number_rows(df: DataFrame, order: Sequence, name: str = "position",
               .sortWithinPartitions(*keys))
     local = (ranged.withColumn(_PART, F.spark_partition_id())
              .withColumn(_LOCAL, F.monotonically_increasing_id()
-                         - F.col(_PART).cast("long") * F.lit(1 << 33))
-             .checkpoint(eager=True))
+                         - F.col(_PART).cast("long") * F.lit(1 << 33)))
+    local = materialize(local, "numbered")
     # One row per task: a size bounded by the partition count, safe to broadcast.
     offsets = (local.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
                .withColumn(_START, F.coalesce(

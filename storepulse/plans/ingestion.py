@@ -5,10 +5,10 @@ sets malformed lines aside; ``feed_load_audit`` reconciles what was found
 with the manifest; ``feed_to_feature_tables`` carries the raw rows on
 through cleaning and features.
 
-The classified lines are checkpointed once (in the cluster's checkpoint
-folder), then every table is written from that copy: the text is parsed
-once however many tables are written, and a lost executor does not force
-a re-parse.
+The classified lines are written once to the cluster's shared checkpoint
+folder, then every table is written from that copy: the text is parsed once
+however many tables are written, and a lost executor does not force a
+re-parse.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from storepulse.functions import exact, text
 from storepulse.operators import feed, features
 from storepulse.schemas import CLEANING_PLACES, PANEL_COLUMNS
-from storepulse.session import checkpoint_dir
+from storepulse.session import materialize
 from storepulse.sources import catalog, tables
 
 QUARANTINE_TABLE = "feed_quarantine"
@@ -27,10 +27,9 @@ RAW_TARGET = "weekly_sales_raw"
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checkpoint_dir(spark)
     lines = tables.feed_lines(spark, tables_dir)
     files = tables.feed_files(spark, tables_dir)
-    return feed.classify_lines(lines, files).checkpoint(eager=True)
+    return materialize(feed.classify_lines(lines, files), "classified-feed")
 
 
 def ingest_sales_feed(spark: SparkSession, tables_dir: str,

@@ -9,8 +9,9 @@ warehouse (``spark.sql.warehouse.dir``); CSV exports go to
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 EXPORT_DIR_CONF = "spark.storepulse.export.dir"
 
@@ -53,6 +54,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the data in a
+    single job (an eager RDD checkpoint computes it once to count and again
+    to write). Each call writes a fresh folder.
+    """
+    path = os.path.join(checkpoint_dir(df.sparkSession), f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.sql.warehouse.dir")
     return path[len("file:"):] if path.startswith("file:") else path
