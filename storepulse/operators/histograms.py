@@ -1,8 +1,7 @@
 """Equal-width histograms of a measure, the data behind distribution charts.
 
-Two passes over the column. The first is one global aggregate (count, min,
-max and, for automatic sizing, the two quartiles); its single row sets the
-bin edges. The second computes each value's bin with native expressions
+The first pass is one global aggregate (count, min, max) and, for
+automatic sizing, the exact quartiles; together they set the bin edges. The second computes each value's bin with native expressions
 and counts per bin; empty bins come from a left join of all bin numbers.
 
 Bins follow the usual plotting convention: ``bins`` equal-width bins over
@@ -11,9 +10,9 @@ constant column is widened to ``[value - 0.5, value + 0.5]``. Automatic
 sizing picks the width ``min(max(fd, sq / 2), st)`` from the
 Freedman-Diaconis (``2 * IQR / cbrt(n)``), square-root (``range / sqrt(n)``)
 and Sturges (``range / (log2(n) + 1)``) rules, and ``ceil(range / width)``
-bins. Quartiles are exact (linear interpolation) by default; they need
-memory proportional to the column's distinct values, which is small for
-rounded indicators. ``exact_quartiles=False`` switches to a fixed-size sketch.
+bins. Quartiles are exact (linear interpolation) by default, computed over
+range-partitioned distinct values (``operators.quantiles``) so no task holds
+the whole column; ``exact_quartiles=False`` switches to a fixed-size sketch.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.ordering import sort_by
+from storepulse.operators.quantiles import exact_quantiles
 
 OUTPUT_SCHEMA = "bin int, lower double, upper double, n bigint"
 
@@ -47,14 +47,15 @@ def _finite(column: str):
     return F.when(~F.isnan(c), c)
 
 
-def _stats(df: DataFrame, column: str, auto: bool, exact_quartiles: bool):
+def _stats(df: DataFrame, column: str, auto: bool, exact_quartiles: bool) -> dict:
     c = _finite(column)
     aggs = [F.count(c).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi")]
-    if auto:
-        q = (F.percentile(c, F.array(F.lit(0.25), F.lit(0.75))) if exact_quartiles
-             else F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.75)), 10_000))
-        aggs.append(q.alias("q"))
-    return df.agg(*aggs).first()
+    if auto and not exact_quartiles:
+        aggs.append(F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.75)), 10_000).alias("q"))
+    stats = df.agg(*aggs).first().asDict()
+    if auto and exact_quartiles and stats["n"]:
+        stats["q"] = exact_quantiles(df, c, (0.25, 0.75), count=stats["n"])
+    return stats
 
 
 def histogram(df: DataFrame, column: str, bins: int | str = "auto",
