@@ -1,11 +1,11 @@
 """Period totals, running and moving windows, growth and week numbering.
 
-Windows are always partitioned by store (or store and year), and they run
-over pre-aggregated rows: in ``store_sales_trends`` identical store-weeks
-collapse into one group before the window shuffle, so a store's window
-holds its distinct weekly versions, not its raw row count. Row numbering
-within a store uses the distributed numbering of ``operators.ordering``,
-which spreads even a single hot store over many tasks.
+Windows run over pre-aggregated rows, never over a whole store's raw rows:
+in ``store_sales_trends`` identical store-weeks collapse into one group, the
+year-to-date totals run over per-week partial sums, and the moving frame
+runs over bounded blocks of consecutive groups. Row numbering within a store
+uses the distributed numbering of ``operators.ordering``, which spreads
+even a single hot store over many tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import calendar as cal
 from storepulse.functions import exact
-from storepulse.operators.ordering import asc, desc, number_within, sort_by
+from storepulse.operators.ordering import asc, desc, number_rows, number_within, sort_by
+
+# Most consecutive groups of one store that one moving-window task holds.
+MOVING_BLOCK_ROWS = 1_000_000
 
 
 def store_week_sequence(df: DataFrame) -> DataFrame:
@@ -43,7 +46,8 @@ def store_period_fuel_sales(df: DataFrame, with_week: bool = False) -> DataFrame
     return sort_by(out, "store", "year", "month", *(["week"] if with_week else []))
 
 
-def store_sales_trends(df: DataFrame, moving_rows: int = 4) -> DataFrame:
+def store_sales_trends(df: DataFrame, moving_rows: int = 4,
+                       block_rows: int = MOVING_BLOCK_ROWS) -> DataFrame:
     """Weekly fuel price and sales per store with year-to-date and moving figures.
 
     Rows equal in (store, date, fuel_price, weekly_sales) form one group.
@@ -53,30 +57,54 @@ def store_sales_trends(df: DataFrame, moving_rows: int = 4) -> DataFrame:
     price and the sum of sales, one value per group. Moving: mean fuel price
     of this group and the ``moving_rows - 1`` groups before it in the store's
     (date, fuel_price, weekly_sales) order, crossing years.
+
+    No window holds a whole store. Year-to-date figures are running totals
+    over per-(store, year, week) partial sums, at most 54 rows per store and
+    year, from the numbered groups, joined back to them. The moving frame runs over blocks of at
+    most ``block_rows`` consecutive groups of one store, numbered by the
+    distributed numbering; each block also receives copies of the last
+    ``moving_rows - 1`` groups of the block before it, so frames that start
+    in the previous block are complete.
     """
+    if block_rows < moving_rows - 1:
+        raise ValueError("block_rows must be at least moving_rows - 1")
     groups = (df.groupBy("store", "date", "fuel_price", "weekly_sales")
               .agg(F.count(F.lit(1)).alias("n"))
               .withColumns({"year": cal.year_of("date"), "month": cal.month_of("date"),
                             "week": cal.iso_week_of("date"),
                             "_fuel": exact.scaled("fuel_price"),
                             "_sales": exact.scaled("weekly_sales")}))
-    moving = (Window.partitionBy("store")
-              .orderBy(asc("date"), asc("fuel_price"), asc("weekly_sales"))
-              .rowsBetween(-(moving_rows - 1), Window.currentRow))
+
+    numbered = number_rows(groups, ["store", "date", "fuel_price", "weekly_sales"], name="_pos")
     to_date = (Window.partitionBy("store", "year").orderBy(asc("week"))
                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    ytd = (numbered.groupBy("store", "year", "week")
+           .agg(F.sum("_fuel").alias("_wf"), F.count("_fuel").alias("_wfn"),
+                F.sum("_sales").alias("_ws"), F.count("_sales").alias("_wsn"))
+           .select(F.col("store").alias("_ys"), F.col("year").alias("_yy"),
+                   F.col("week").alias("_yw"),
+                   F.sum("_wf").over(to_date).alias("_ytd_fuel"),
+                   F.sum("_wfn").over(to_date).alias("_ytd_fuel_n"),
+                   F.sum("_ws").over(to_date).alias("_ytd_sales"),
+                   F.sum("_wsn").over(to_date).alias("_ytd_sales_n")))
+
+    offset = F.col("_pos") - 1
+    lookback = moving_rows - 1
+    own = numbered.withColumns({"_block": F.floor(offset / block_rows), "_copy": F.lit(False)})
+    copies = (numbered.where(F.pmod(offset, F.lit(block_rows)) >= block_rows - lookback)
+              .withColumns({"_block": F.floor(offset / block_rows) + 1, "_copy": F.lit(True)}))
+    moving = (Window.partitionBy("store", "_block").orderBy("_pos")
+              .rowsBetween(-lookback, Window.currentRow))
+    with_moving = (own.unionByName(copies)
+                   .withColumns({"_mv_sum": F.sum("_fuel").over(moving),
+                                 "_mv_n": F.count("_fuel").over(moving)})
+                   .where(~F.col("_copy")))
+    same_week = (F.col("store").eqNullSafe(F.col("_ys")) & F.col("year").eqNullSafe(F.col("_yy"))
+                 & F.col("week").eqNullSafe(F.col("_yw")))
+    with_windows = with_moving.join(ytd, same_week, "inner")
+
     thousandth = F.lit(10 ** (exact.SCALE - 3))
     hundredth = F.lit(10 ** (exact.SCALE - 2))
-    with_moving = groups.withColumns({
-        "_mv_sum": F.sum("_fuel").over(moving),
-        "_mv_n": F.count("_fuel").over(moving),
-    })
-    with_windows = with_moving.withColumns({
-        "_ytd_fuel": F.sum("_fuel").over(to_date),
-        "_ytd_fuel_n": F.count("_fuel").over(to_date),
-        "_ytd_sales": F.sum("_sales").over(to_date),
-        "_ytd_sales_n": F.count("_sales").over(to_date),
-    })
     out = with_windows.select(
         "store", "year", "month", "week",
         exact.round_half_up("fuel_price", 3).alias("avg_fuel_price"),
