@@ -111,3 +111,21 @@ def holiday_uplift_by_holiday(df: DataFrame, calendar: DataFrame) -> DataFrame:
            .select("holiday_name", "week_date", "avg_holiday_week_sales", "avg_other_weeks_sales",
                    (F.try_divide(h - n, n) * 100).alias("percent_increase")))
     return sort_by(out, "week_date")
+
+
+def store_holiday_uplift(df: DataFrame) -> DataFrame:
+    """Per store: mean holiday-week sales, mean other-week sales and the percent uplift.
+
+    One partially aggregated pass grouped by store, however many rows a
+    store holds; highest uplift first, stores without a comparison last.
+    """
+    flag = F.col("holiday_flag")
+    out = (df.groupBy("store")
+           .agg(exact.exact_mean(F.when(flag == 1, F.col("weekly_sales"))).alias("avg_holiday_sales"),
+                exact.exact_mean(F.when(flag == 0, F.col("weekly_sales"))).alias("avg_non_holiday_sales"),
+                F.count_if(flag == 1).alias("holiday_weeks"),
+                F.count_if(flag == 0).alias("non_holiday_weeks")))
+    h, n = F.col("avg_holiday_sales"), F.col("avg_non_holiday_sales")
+    out = out.select("store", "holiday_weeks", "non_holiday_weeks", "avg_holiday_sales",
+                     "avg_non_holiday_sales", (F.try_divide(h - n, n) * 100).alias("percent_increase"))
+    return out.orderBy(F.col("percent_increase").desc_nulls_last(), asc("store"))

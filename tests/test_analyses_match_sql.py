@@ -22,7 +22,7 @@ EXACT = [
     "yearly_sales_growth", "december_weekly_sales", "holiday_sales_by_store_date",
     "holiday_month_sales_in_years", "holiday_period_summary", "holiday_uplift_by_month",
     "store_week_sequence", "store_quarter_sales", "month_sales_by_year", "holiday_uplift_by_holiday",
-    "store_sales_growth",
+    "store_sales_growth", "store_holiday_uplift",
 ]
 PROFILES = [
     "null_counts", "schema_profile", "store_value_counts", "holiday_value_counts",
