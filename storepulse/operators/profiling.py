@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.functions import calendar as cal
+from storepulse.functions import exact
 from storepulse.operators.ordering import asc, desc, sort_by
 
 
@@ -84,3 +85,19 @@ def distinct_months(df: DataFrame) -> DataFrame:
     ranked = firsts.withColumn("first_seen",
                                F.row_number().over(Window.orderBy("_first", "month")).cast("int"))
     return sort_by(ranked.select("month", "first_seen"), "first_seen")
+
+
+def temp_category_sales(df: DataFrame) -> DataFrame:
+    """Rows, total and mean weekly sales per temperature band, cold to hot.
+
+    One partially aggregated pass grouped by band; rows without a temperature
+    form the last, null band.
+    """
+    band = cal.temp_band("temperature")
+    out = (df.groupBy(band.alias("temp_category"))
+           .agg(F.count(F.lit(1)).alias("row_count"),
+                exact.exact_sum("weekly_sales").alias("total_sales"),
+                exact.exact_mean("weekly_sales").alias("avg_weekly_sales")))
+    order = (F.when(F.col("temp_category") == "cold", 0).when(F.col("temp_category") == "warm", 1)
+             .when(F.col("temp_category") == "hot", 2))
+    return out.orderBy(asc(order)).select("temp_category", "row_count", "total_sales", "avg_weekly_sales")

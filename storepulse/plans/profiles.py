@@ -82,6 +82,19 @@ WHERE temperature IS NOT NULL GROUP BY 1
 """
 
 
+def temp_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, total and mean weekly sales per temperature band."""
+    return profiling.temp_category_sales(tables.store_sales(spark, tables_dir))
+
+
+TEMP_CATEGORY_SALES_SQL = f"""
+SELECT {q.temp_band()} AS temp_category, COUNT(*) AS row_count,
+       {q.exact_sum('weekly_sales')} AS total_sales, {q.exact_mean('weekly_sales')} AS avg_weekly_sales
+FROM store_sales GROUP BY 1
+ORDER BY CASE {q.temp_band()} WHEN 'cold' THEN 0 WHEN 'warm' THEN 1 WHEN 'hot' THEN 2 END NULLS LAST
+"""
+
+
 def monthly_sales_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total sales per calendar month, pooling years, for the monthly line chart."""
     return trends.monthly_sales_series(tables.store_sales(spark, tables_dir))

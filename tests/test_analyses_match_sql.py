@@ -26,7 +26,7 @@ EXACT = [
 ]
 PROFILES = [
     "null_counts", "schema_profile", "store_value_counts", "holiday_value_counts",
-    "temp_category_counts", "monthly_sales_series", "distinct_months",
+    "temp_category_counts", "temp_category_sales", "monthly_sales_series", "distinct_months",
     "holiday_calendar_check", "duplicate_store_weeks", "preview_rows", "cpi_histogram",
     "fuel_price_histogram", "temperature_histogram", "unemployment_histogram",
 ]
