@@ -27,9 +27,16 @@ RAW_TARGET = "weekly_sales_raw"
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classified lines, written once to the shared checkpoint folder.
+
+    Only rejected lines keep their text, the one place it is read again, so
+    the copy holds typed values rather than a second copy of the input text.
+    """
     lines = tables.feed_lines(spark, tables_dir)
     files = tables.feed_files(spark, tables_dir)
-    return materialize(feed.classify_lines(lines, files), "classified-feed")
+    classified = feed.classify_lines(lines, files)
+    kept = classified.withColumn("line", F.when(F.col("outcome") == "rejected", F.col("line")))
+    return materialize(kept, "classified-feed")
 
 
 def ingest_sales_feed(spark: SparkSession, tables_dir: str,
