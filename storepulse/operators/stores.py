@@ -124,3 +124,25 @@ def store_quarter_sales(df: DataFrame) -> DataFrame:
            .agg(exact.exact_sum("weekly_sales").alias("total_sales"),
                 F.count(F.lit(1)).alias("weeks")))
     return sort_by(out, "store", "year", "quarter")
+
+
+def store_sales_volatility(df: DataFrame) -> DataFrame:
+    """Per store: weeks with sales, mean and sample standard deviation of weekly sales, and their ratio.
+
+    The coefficient of variation (standard deviation over mean) ranks stores
+    by how unsteady their sales are, most unsteady first; it is null when a
+    store has fewer than two sales weeks or a zero mean. One partially
+    aggregated pass grouped by store. The standard deviation is a double sum
+    whose last bits depend on the order rows are added in, so it is reported
+    in cents and the ratio to six places.
+    """
+    sales = F.col("weekly_sales")
+    out = (df.groupBy("store")
+           .agg(F.count(sales).alias("sales_weeks"),
+                exact.exact_mean(sales).alias("avg_weekly_sales"),
+                F.stddev_samp(sales).alias("_sd")))
+    cv = F.round(F.try_divide(F.col("_sd"), F.col("avg_weekly_sales")), 6)
+    out = out.select("store", "sales_weeks", "avg_weekly_sales",
+                     F.round("_sd", 2).alias("stddev_weekly_sales"),
+                     cv.alias("coefficient_of_variation"))
+    return out.orderBy(F.col("coefficient_of_variation").desc_nulls_last(), asc("store"))

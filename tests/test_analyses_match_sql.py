@@ -35,7 +35,7 @@ MOMENTS = [
     "cpi_sales_covariance", "cpi_sales_corr_from_moments", "cpi_sales_corr",
     "cpi_sales_corr_non_holiday", "temperature_sales_corr", "cpi_unemployment_corr",
     "temperature_unemployment_corr", "fuel_price_unemployment_corr", "sales_unemployment_corr",
-    "unemployment_factor_correlations", "sales_factor_correlations",
+    "unemployment_factor_correlations", "sales_factor_correlations", "store_sales_volatility",
 ]
 
 
