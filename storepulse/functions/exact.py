@@ -60,17 +60,17 @@ def round_half_up_ratio(numerator: Column, denominator: Column, places: int) ->
     done in integer arithmetic, so ties are detected exactly. Null when either
     input is null or the denominator is zero.
     """
-    num = numerator.cast(_UNSCALED)
-    den = denominator.cast(_UNSCALED)
-    # Values below 10^18 take a 64-bit path; larger ones stay in decimal arithmetic.
-    small = (F.abs(num) < F.lit(_LONG_SAFE)) & (den < F.lit(_LONG_SAFE))
-    num_l, den_l = num.cast("long"), den.cast("long")
-    q_long = F.abs(num_l) * 2 + den_l
-    rounded_long = F.call_function("div", q_long, den_l * 2)
+    # Values below 10^18 stay on 64-bit integers; decimals are touched only
+    # when an input does not fit (the fast branch then yields to the slow one).
+    num_l, den_l = numerator.try_cast("long"), denominator.try_cast("long")
+    limit = F.lit(_LONG_SAFE)
+    fits = (num_l < limit) & (num_l > -limit) & (den_l < limit)
+    fast = F.signum(num_l) * F.call_function("div", F.abs(num_l) * 2 + den_l, den_l * 2).cast("double")
+    num, den = numerator.cast(_UNSCALED), denominator.cast(_UNSCALED)
     q = (F.abs(num) * 2 + den).cast(_UNSCALED)
-    rounded = F.when(den > 0, F.when(small, rounded_long.cast("double"))
-                     .otherwise(_floor_div(q, (den * 2).cast(_UNSCALED)).cast("double")))
-    return (F.signum(num) * rounded) / float(10 ** places) + F.lit(0.0)
+    slow = F.signum(num) * _floor_div(q, (den * 2).cast(_UNSCALED)).cast("double")
+    value = F.when(fits, F.when(den_l > 0, fast)).when(den > 0, slow)
+    return value / float(10 ** places) + F.lit(0.0)
 
 
 def _floor_div(a: Column, b: Column) -> Column:

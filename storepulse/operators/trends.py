@@ -1,9 +1,10 @@
 """Period totals, running and moving windows, growth and week numbering.
 
 Windows run over pre-aggregated rows, never over a whole store's raw rows:
-in ``store_sales_trends`` identical store-weeks collapse into one group, the
-year-to-date totals run over per-week partial sums, and the moving frame
-runs over bounded blocks of consecutive groups. Row numbering within a store
+in ``store_sales_trends`` identical store-weeks collapse into one group, and
+stores with more rows than one block holds run their year-to-date totals
+over per-week partial sums and their moving frame over bounded blocks of
+consecutive groups. Row numbering within a store
 uses the distributed numbering of ``operators.ordering``, which spreads
 even a single hot store over many tasks.
 """
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import calendar as cal
 from storepulse.functions import exact
-from storepulse.operators.ordering import asc, desc, number_rows, number_within, sort_by
+from storepulse.operators.ordering import (BROADCAST_ROW_LIMIT, asc, desc, number_rows, number_within,
+                                           sort_by)
 
 # Most consecutive groups of one store that one moving-window task holds.
 MOVING_BLOCK_ROWS = 1_000_000
@@ -46,38 +48,48 @@ def store_period_fuel_sales(df: DataFrame, with_week: bool = False) -> DataFrame
     return sort_by(out, "store", "year", "month", *(["week"] if with_week else []))
 
 
-def store_sales_trends(df: DataFrame, moving_rows: int = 4,
-                       block_rows: int = MOVING_BLOCK_ROWS) -> DataFrame:
-    """Weekly fuel price and sales per store with year-to-date and moving figures.
-
-    Rows equal in (store, date, fuel_price, weekly_sales) form one group.
-    Per group: the fuel price (3 places) and the sales times the group's row
-    count (2 places). Year-to-date over the store's groups of the same year
-    with an ISO week up to this one (equal weeks share values): mean fuel
-    price and the sum of sales, one value per group. Moving: mean fuel price
-    of this group and the ``moving_rows - 1`` groups before it in the store's
-    (date, fuel_price, weekly_sales) order, crossing years.
-
-    No window holds a whole store. Year-to-date figures are running totals
-    over per-(store, year, week) partial sums, at most 54 rows per store and
-    year, from the numbered groups, joined back to them. The moving frame runs over blocks of at
-    most ``block_rows`` consecutive groups of one store, numbered by the
-    distributed numbering; each block also receives copies of the last
-    ``moving_rows - 1`` groups of the block before it, so frames that start
-    in the previous block are complete.
+def _trend_groups(df: DataFrame) -> DataFrame:
+    """Distinct (store, date, fuel_price, weekly_sales) groups with their row count and calendar parts."""
+    return (df.groupBy("store", "date", "fuel_price", "weekly_sales")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .withColumns({"year": cal.year_of("date"), "month": cal.month_of("date"),
+                          "week": cal.iso_week_of("date"),
+                          "_fuel": exact.scaled("fuel_price"),
+                          "_sales": exact.scaled("weekly_sales")}))
+
+
+def _year_to_date_window() -> Window:
+    return (Window.partitionBy("store", "year").orderBy(asc("week"))
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _whole_store_windows(groups: DataFrame, moving_rows: int) -> DataFrame:
+    """Moving and year-to-date figures with windows over each store's groups."""
+    moving = (Window.partitionBy("store")
+              .orderBy(asc("date"), asc("fuel_price"), asc("weekly_sales"))
+              .rowsBetween(-(moving_rows - 1), Window.currentRow))
+    to_date = _year_to_date_window()
+    return (groups.withColumns({"_mv_sum": F.sum("_fuel").over(moving),
+                                "_mv_n": F.count("_fuel").over(moving)})
+            .withColumns({"_ytd_fuel": F.sum("_fuel").over(to_date),
+                          "_ytd_fuel_n": F.count("_fuel").over(to_date),
+                          "_ytd_sales": F.sum("_sales").over(to_date),
+                          "_ytd_sales_n": F.count("_sales").over(to_date)}))
+
+
+def _block_windows(groups: DataFrame, moving_rows: int, block_rows: int) -> DataFrame:
+    """Moving and year-to-date figures without a window over a whole store.
+
+    Year-to-date figures are running totals over per-(store, year, week)
+    partial sums, at most 54 rows per store and year, joined back to the
+    groups. The moving frame runs over blocks of at most ``block_rows``
+    consecutive groups of one store, numbered by the distributed numbering;
+    each block also receives copies of the last ``moving_rows - 1`` groups of
+    the block before it, so frames that start in the previous block are
+    complete.
     """
-    if block_rows < moving_rows - 1:
-        raise ValueError("block_rows must be at least moving_rows - 1")
-    groups = (df.groupBy("store", "date", "fuel_price", "weekly_sales")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .withColumns({"year": cal.year_of("date"), "month": cal.month_of("date"),
-                            "week": cal.iso_week_of("date"),
-                            "_fuel": exact.scaled("fuel_price"),
-                            "_sales": exact.scaled("weekly_sales")}))
-
     numbered = number_rows(groups, ["store", "date", "fuel_price", "weekly_sales"], name="_pos")
-    to_date = (Window.partitionBy("store", "year").orderBy(asc("week"))
-               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    to_date = _year_to_date_window()
     ytd = (numbered.groupBy("store", "year", "week")
            .agg(F.sum("_fuel").alias("_wf"), F.count("_fuel").alias("_wfn"),
                 F.sum("_sales").alias("_ws"), F.count("_sales").alias("_wsn"))
@@ -87,7 +99,6 @@ def store_sales_trends(df: DataFrame, moving_rows: int = 4,
                    F.sum("_wfn").over(to_date).alias("_ytd_fuel_n"),
                    F.sum("_ws").over(to_date).alias("_ytd_sales"),
                    F.sum("_wsn").over(to_date).alias("_ytd_sales_n")))
-
     offset = F.col("_pos") - 1
     lookback = moving_rows - 1
     own = numbered.withColumns({"_block": F.floor(offset / block_rows), "_copy": F.lit(False)})
@@ -101,11 +112,47 @@ def store_sales_trends(df: DataFrame, moving_rows: int = 4,
                    .where(~F.col("_copy")))
     same_week = (F.col("store").eqNullSafe(F.col("_ys")) & F.col("year").eqNullSafe(F.col("_yy"))
                  & F.col("week").eqNullSafe(F.col("_yw")))
-    with_windows = with_moving.join(ytd, same_week, "inner")
+    return (with_moving.join(ytd, same_week, "inner")
+            .drop("_pos", "_block", "_copy", "_ys", "_yy", "_yw"))
+
+
+def store_sales_trends(df: DataFrame, moving_rows: int = 4,
+                       block_rows: int = MOVING_BLOCK_ROWS) -> DataFrame:
+    """Weekly fuel price and sales per store with year-to-date and moving figures.
+
+    Rows equal in (store, date, fuel_price, weekly_sales) form one group.
+    Per group: the fuel price (3 places) and the sales times the group's row
+    count (2 places). Year-to-date over the store's groups of the same year
+    with an ISO week up to this one (equal weeks share values): mean fuel
+    price and the sum of sales, one value per group. Moving: mean fuel price
+    of this group and the ``moving_rows - 1`` groups before it in the store's
+    (date, fuel_price, weekly_sales) order, crossing years.
+
+    No window holds more than ``block_rows`` groups of one store. A pass
+    over the store column alone finds the stores with more rows than that;
+    every other store has at most ``block_rows`` groups and gets plain
+    windows over its groups. Only the large stores, when there are any, go
+    through the numbered blocks of ``_block_windows``.
+    """
+    if block_rows < moving_rows - 1:
+        raise ValueError("block_rows must be at least moving_rows - 1")
+    groups = _trend_groups(df)
+    large = (df.groupBy("store").agg(F.count(F.lit(1)).alias("_rows"))
+             .where(F.col("_rows") > block_rows).select(F.col("store").alias("_large")))
+    n_large = large.count()
+    if n_large == 0:
+        figures = _whole_store_windows(groups, moving_rows)
+    else:
+        # At most (rows / block_rows) stores; broadcast only below the row limit.
+        large = F.broadcast(large) if n_large <= BROADCAST_ROW_LIMIT else large
+        is_large = F.col("store").eqNullSafe(F.col("_large"))
+        small_part = _whole_store_windows(groups.join(large, is_large, "left_anti"), moving_rows)
+        large_part = _block_windows(groups.join(large, is_large, "left_semi"), moving_rows, block_rows)
+        figures = small_part.unionByName(large_part)
 
     thousandth = F.lit(10 ** (exact.SCALE - 3))
     hundredth = F.lit(10 ** (exact.SCALE - 2))
-    out = with_windows.select(
+    out = figures.select(
         "store", "year", "month", "week",
         exact.round_half_up("fuel_price", 3).alias("avg_fuel_price"),
         exact.round_half_up_ratio(F.col("_sales") * F.col("n"),

@@ -71,7 +71,7 @@ def _brute_force(rows, moving_rows=4):
     return out
 
 
-@pytest.mark.parametrize("block_rows", [3, 5, 1_000_000])
+@pytest.mark.parametrize("block_rows", [3, 5, 8, 1_000_000])
 def test_blocks_match_a_whole_store_computation(spark, block_rows):
     rows = _rows()
     got = trends.store_sales_trends(panel(spark, rows), block_rows=block_rows)
