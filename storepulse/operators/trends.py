@@ -1,12 +1,13 @@
 """Period totals, running and moving windows, growth and week numbering.
 
-Windows run over pre-aggregated rows, never over a whole store's raw rows:
-in ``store_sales_trends`` identical store-weeks collapse into one group, and
-stores with more rows than one block holds run their year-to-date totals
-over per-week partial sums and their moving frame over bounded blocks of
-consecutive groups. Row numbering within a store
-uses the distributed numbering of ``operators.ordering``, which spreads
-even a single hot store over many tasks.
+No window holds more than one block (``WINDOW_BLOCK_ROWS``) of a store's
+rows. A pass over the store column finds the stores larger than that. In
+``store_sales_trends`` identical store-weeks first collapse into one group;
+large stores then run their year-to-date totals over per-week partial sums
+and their moving frame over bounded blocks of consecutive groups. Row
+numbering within a store is a window for stores of at most one block;
+larger stores use the distributed numbering of ``operators.ordering``,
+which spreads even a single hot store over many tasks.
 """
 
 from __future__ import annotations
@@ -19,14 +20,46 @@ from storepulse.functions import exact
 from storepulse.operators.ordering import (BROADCAST_ROW_LIMIT, asc, desc, number_rows, number_within,
                                            sort_by)
 
-# Most consecutive groups of one store that one moving-window task holds.
-MOVING_BLOCK_ROWS = 1_000_000
+# Most rows (or groups) of one store that one window task holds.
+WINDOW_BLOCK_ROWS = 1_000_000
 
 
-def store_week_sequence(df: DataFrame) -> DataFrame:
-    """Number each store's rows by date (1-based); same-date rows take consecutive numbers."""
+def large_stores(df: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """Stores with more than ``block_rows`` rows, as ``_large``, and how many there are.
+
+    A pass over the store column alone; there are at most
+    ``rows / block_rows`` such stores.
+    """
+    large = (df.groupBy("store").agg(F.count(F.lit(1)).alias("_rows"))
+             .where(F.col("_rows") > block_rows).select(F.col("store").alias("_large")))
+    n_large = large.count()
+    if n_large:
+        # Broadcast only below the row limit; a larger list is shuffled.
+        large = F.broadcast(large) if n_large <= BROADCAST_ROW_LIMIT else large
+    return large, n_large
+
+
+def store_week_sequence(df: DataFrame, block_rows: int = WINDOW_BLOCK_ROWS) -> DataFrame:
+    """Number each store's rows by date (1-based); same-date rows take consecutive numbers.
+
+    Stores with at most ``block_rows`` rows are numbered by a window over the
+    store; larger ones by the distributed numbering, which spreads a single
+    store over many tasks.
+    """
     rows = df.select("store", "date", "unemployment")
-    return number_within(rows, ["store"], ["date", "unemployment"], name="rank")
+    in_store = Window.partitionBy("store").orderBy(asc("date"), asc("unemployment"))
+
+    def by_window(part: DataFrame) -> DataFrame:
+        return part.withColumn("rank", F.row_number().over(in_store).cast("long"))
+
+    large, n_large = large_stores(rows, block_rows)
+    if n_large == 0:
+        return by_window(rows)
+    is_large = F.col("store").eqNullSafe(F.col("_large"))
+    small_part = by_window(rows.join(large, is_large, "left_anti"))
+    large_part = number_within(rows.join(large, is_large, "left_semi"), ["store"],
+                               ["date", "unemployment"], name="rank")
+    return small_part.unionByName(large_part)
 
 
 def store_yearly_cpi_unemployment(df: DataFrame) -> DataFrame:
@@ -117,7 +150,7 @@ def _block_windows(groups: DataFrame, moving_rows: int, block_rows: int) -> Data
 
 
 def store_sales_trends(df: DataFrame, moving_rows: int = 4,
-                       block_rows: int = MOVING_BLOCK_ROWS) -> DataFrame:
+                       block_rows: int = WINDOW_BLOCK_ROWS) -> DataFrame:
     """Weekly fuel price and sales per store with year-to-date and moving figures.
 
     Rows equal in (store, date, fuel_price, weekly_sales) form one group.
@@ -137,14 +170,10 @@ def store_sales_trends(df: DataFrame, moving_rows: int = 4,
     if block_rows < moving_rows - 1:
         raise ValueError("block_rows must be at least moving_rows - 1")
     groups = _trend_groups(df)
-    large = (df.groupBy("store").agg(F.count(F.lit(1)).alias("_rows"))
-             .where(F.col("_rows") > block_rows).select(F.col("store").alias("_large")))
-    n_large = large.count()
+    large, n_large = large_stores(df, block_rows)
     if n_large == 0:
         figures = _whole_store_windows(groups, moving_rows)
     else:
-        # At most (rows / block_rows) stores; broadcast only below the row limit.
-        large = F.broadcast(large) if n_large <= BROADCAST_ROW_LIMIT else large
         is_large = F.col("store").eqNullSafe(F.col("_large"))
         small_part = _whole_store_windows(groups.join(large, is_large, "left_anti"), moving_rows)
         large_part = _block_windows(groups.join(large, is_large, "left_semi"), moving_rows, block_rows)

@@ -83,3 +83,26 @@ def test_blocks_match_a_whole_store_computation(spark, block_rows):
 def test_block_must_hold_the_lookback(spark):
     with pytest.raises(ValueError):
         trends.store_sales_trends(panel(spark, _rows()), moving_rows=4, block_rows=2)
+
+
+@pytest.mark.parametrize("block_rows", [4, 1_000_000])
+def test_week_numbering_matches_a_brute_force_count(spark, block_rows):
+    # Store 1 is large for small blocks, store 2 small, a null store and tied rows included.
+    start = dt.date(2011, 1, 7)
+    rows = ([{"store": 1, "date": start + dt.timedelta(weeks=i % 6), "unemployment": 7.0 + (i % 3)}
+             for i in range(20)]
+            + [{"store": 2, "date": start, "unemployment": 5.5}, {"store": 2, "date": None, "unemployment": 1.0},
+               {"store": None, "date": start, "unemployment": None}] * 2)
+    got = trends.store_week_sequence(panel(spark, rows), block_rows=block_rows).collect()
+    assert len(got) == len(rows)
+
+    def order(v):
+        return (v is None, v if v is not None else 0)
+
+    want = []
+    for store in {r["store"] for r in rows}:
+        mine = sorted((r for r in rows if r["store"] == store),
+                      key=lambda r: (order(r["date"]), order(r["unemployment"])))
+        want += [(store, r["date"], r["unemployment"], i + 1) for i, r in enumerate(mine)]
+    key = lambda t: tuple(order(v) for v in t)
+    assert sorted(map(tuple, got), key=key) == sorted(want, key=key)
