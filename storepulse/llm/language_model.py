@@ -37,7 +37,8 @@ from storepulse.sources import tables
 END = np.uint64(0xE11D0F7E87)
 START_ID = (1 << 32) - 2
 UNKNOWN_ID = (1 << 32) - 1
-SHARD_TOKENS = 4_000_000
+SHARD_WORDS = 400_000
+SHARD_TOKENS = 2_000_000
 SLICE_BYTES = 4 << 20
 AFTER, BEFORE, SIZES = 0, 1, 2  # what a row of statistics is about
 
@@ -234,7 +235,7 @@ def fit_bigrams(documents: DataFrame) -> BigramModel:
     texts = documents.select("text")
     words = materialize(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     known, total = words.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    word_bits, pair_bits = (max(0, int(np.ceil(np.log2(max(1, n / SHARD_TOKENS))))) for n in (known, total))
+    word_bits, pair_bits = (int(np.ceil(np.log2(max(1, n / most)))) for n, most in ((known, SHARD_WORDS), (total, SHARD_TOKENS)))
     first_ids = np.zeros((1 << word_bits) + 1, np.int64)
     model = BigramModel(arrays, word_bits, pair_bits, first_ids, total, np.zeros(3), (0.0, 1.0))
     if not total:
