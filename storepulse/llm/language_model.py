@@ -87,7 +87,7 @@ class BigramModel:
     def of_words(self, name: str, ids: np.ndarray, unknown: float) -> np.ndarray:
         """Values of one of the words' arrays."""
         unique, back = np.unique(ids, return_inverse=True)
-        values, edges = np.full(len(unique), unknown), np.searchsorted(unique, self.first_ids)
+        values, edges = np.full(len(unique), float(unknown)), np.searchsorted(unique, self.first_ids)
         for shard, (a, b) in enumerate(zip(edges, edges[1:])):
             if b > a:
                 values[a:b] = self.arrays.get(f"{name}-{shard}")[(unique[a:b] - np.uint64(self.first_ids[shard])).astype(np.int64)]

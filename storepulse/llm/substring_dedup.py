@@ -178,6 +178,7 @@ def repeated_stretches(texts: DataFrame, window: int = WINDOW, shard_words: int
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without their ``__cut`` ranges; the last two columns get the words in all and removed."""
     for batch in batches:
         texts, counts, removed = [], [], []
         for text, cut in zip(batch.column("text"), batch.column("__cut").to_pylist()):
@@ -198,24 +199,28 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [n for n in batch.schema.names if n != "__cut"]
         yield pa.RecordBatch.from_arrays(
             [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
-            + [pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], [*names, "n_words", "n_removed"])
+            + [pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], [*names, "__n_words", "__n_removed"])
+
+
+def _remove(documents: DataFrame, **options) -> DataFrame:
+    key = F.xxhash64("doc_id", "text")
+    cut = repeated_stretches(documents.select(key.alias("key"), "text"), **options).toDF("__key", "__cut")
+    schema = StructType([*documents.schema.fields, StructField("__n_words", LongType()), StructField("__n_removed", LongType())])
+    return documents.withColumn("__key", key).join(cut, "__key", "left").drop("__key").mapInArrow(_cut, schema)
 
 
 def remove_repeats(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` with repeated passages removed from ``text``, and ``n_words`` and ``n_removed`` added.
+    """``documents`` with repeated passages removed from ``text``, and ``n_words`` and ``n_removed`` (set anew if present).
 
     A text that loses words becomes its other words joined by single spaces.
     """
-    documents = documents.drop("n_words", "n_removed")
-    key = F.xxhash64("doc_id", "text")
-    cut = repeated_stretches(documents.select(key.alias("key"), "text"), **options).toDF("__key", "__cut")
-    schema = StructType([*documents.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return documents.withColumn("__key", key).join(cut, "__key", "left").drop("__key").mapInArrow(_cut, schema)
+    return (_remove(documents.drop("n_words", "n_removed"), **options)
+            .withColumnsRenamed({"__n_words": "n_words", "__n_removed": "n_removed"}))
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` without repeated passages; all rows and columns stay."""
-    return remove_repeats(documents).select(*documents.columns)
+    return _remove(documents).select(*documents.columns)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
