@@ -13,9 +13,18 @@ def fold(doc_id, folds: int) -> Column:
 
 
 def sample_by_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` rows of each label, chosen by a hash of ``doc_id``."""
+    """At most ``per_class`` rows of each label, chosen by a hash of ``doc_id``.
+
+    A first cut by hash leaves about three times as many, whatever the size of
+    the table, so that no task sorts more than that.
+    """
+    sizes = rows.groupBy(F.col(label).alias("__label")).agg(F.count(F.lit(1)).alias("__size"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return rows.withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= per_class).drop("__n")
+    return (rows.join(F.broadcast(sizes), F.col(label) == F.col("__label"))
+            .where(place * F.col("__size") <= 3 * per_class + 100)
+            .withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= per_class)
+            .drop("__n", "__label", "__size"))
 
 
 class Adam:
