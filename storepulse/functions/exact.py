@@ -33,8 +33,12 @@ def _col(c) -> Column:
 
 
 def scaled(c, places: int = SCALE) -> Column:
-    """``c`` as an exact integer count of ``10^-places`` units (null stays null)."""
-    return F.rint(_col(c) * float(10 ** places)).cast("long").cast(_UNSCALED)
+    """``c`` as an exact integer count of ``10^-places`` units.
+
+    Null, NaN and values too large for a decimal of 38 digits give null.
+    """
+    units = F.rint(_col(c).cast("double") * float(10 ** places))
+    return F.when(F.abs(units) < float(_LONG_SAFE), units.try_cast("long").cast(_UNSCALED)).otherwise(units.try_cast(_UNSCALED))
 
 
 def unscaled_sum(c, places: int = SCALE) -> Column:
@@ -50,7 +54,7 @@ def exact_sum(c, places: int = SCALE) -> Column:
 def exact_mean(c, places: int = SCALE) -> Column:
     """Mean of the non-null values of ``c``, exact up to the final division."""
     return F.try_divide(unscaled_sum(c, places).cast("double"),
-                        F.count(_col(c)).cast("double") * float(10 ** places))
+                        F.count(scaled(c, places)).cast("double") * float(10 ** places))
 
 
 def round_half_up_ratio(numerator: Column, denominator: Column, places: int) -> Column:
@@ -81,7 +85,7 @@ def _floor_div(a: Column, b: Column) -> Column:
 def rounded_mean(c, places: int, scale: int = SCALE) -> Column:
     """Mean of ``c`` rounded half away from zero to ``places`` places, exactly."""
     return round_half_up_ratio(unscaled_sum(c, scale),
-                               F.count(_col(c)) * F.lit(10 ** (scale - places)), places)
+                               F.count(scaled(c, scale)) * F.lit(10 ** (scale - places)), places)
 
 
 def rounded_sum(c, places: int, scale: int = SCALE) -> Column:

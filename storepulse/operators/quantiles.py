@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.session import materialize
+
 _VALUE = "__q_value"
 _COUNT = "__q_count"
 _PART = "__q_part"
@@ -59,7 +61,8 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
     ranged = (counts.repartitionByRange(n_parts, F.col(_VALUE).asc())
               .withColumn(_PART, F.spark_partition_id()))
     in_task = Window.partitionBy(_PART).orderBy(_VALUE).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn(_END, F.sum(_COUNT).over(in_task))
+    # Saved once: a second evaluation could sample other range bounds, and the offsets would not fit.
+    local = materialize(ranged.withColumn(_END, F.sum(_COUNT).over(in_task)), "value-ranks")
     # One row per range partition, so the offsets are bounded by the partition count.
     offsets = (local.groupBy(_PART).agg(F.max(_END).alias("__q_total"))
                .withColumn(_START, F.coalesce(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storepulse.functions import calendar as cal
 from storepulse.functions import exact
 from storepulse.operators.ordering import (BROADCAST_ROW_LIMIT, asc, desc, number_rows, number_within,
-                                           sort_by)
+                                           sort_by, sort_rows)
 
 # Most rows (or groups) of one store that one window task holds.
 WINDOW_BLOCK_ROWS = 1_000_000
@@ -91,17 +91,17 @@ def _trend_groups(df: DataFrame) -> DataFrame:
                           "_sales": exact.scaled("weekly_sales")}))
 
 
-def _year_to_date_window() -> Window:
-    return (Window.partitionBy("store", "year").orderBy(asc("week"))
+def _year_to_date_window(order: str) -> Window:
+    return (Window.partitionBy("store", "year").orderBy(asc(order))
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _whole_store_windows(groups: DataFrame, moving_rows: int) -> DataFrame:
+def _whole_store_windows(groups: DataFrame, moving_rows: int, order: str) -> DataFrame:
     """Moving and year-to-date figures with windows over each store's groups."""
     moving = (Window.partitionBy("store")
               .orderBy(asc("date"), asc("fuel_price"), asc("weekly_sales"))
               .rowsBetween(-(moving_rows - 1), Window.currentRow))
-    to_date = _year_to_date_window()
+    to_date = _year_to_date_window(order)
     return (groups.withColumns({"_mv_sum": F.sum("_fuel").over(moving),
                                 "_mv_n": F.count("_fuel").over(moving)})
             .withColumns({"_ytd_fuel": F.sum("_fuel").over(to_date),
@@ -110,11 +110,11 @@ def _whole_store_windows(groups: DataFrame, moving_rows: int) -> DataFrame:
                           "_ytd_sales_n": F.count("_sales").over(to_date)}))
 
 
-def _block_windows(groups: DataFrame, moving_rows: int, block_rows: int) -> DataFrame:
+def _block_windows(groups: DataFrame, moving_rows: int, block_rows: int, order: str) -> DataFrame:
     """Moving and year-to-date figures without a window over a whole store.
 
     Year-to-date figures are running totals over per-(store, year, week)
-    partial sums, at most 54 rows per store and year, joined back to the
+    or (store, date) partial sums, at most 366 rows per store and year, joined back to the
     groups. The moving frame runs over blocks of at most ``block_rows``
     consecutive groups of one store, numbered by the distributed numbering;
     each block also receives copies of the last ``moving_rows - 1`` groups of
@@ -122,12 +122,12 @@ def _block_windows(groups: DataFrame, moving_rows: int, block_rows: int) -> Data
     complete.
     """
     numbered = number_rows(groups, ["store", "date", "fuel_price", "weekly_sales"], name="_pos")
-    to_date = _year_to_date_window()
-    ytd = (numbered.groupBy("store", "year", "week")
+    to_date = _year_to_date_window(order)
+    ytd = (numbered.groupBy("store", "year", order)
            .agg(F.sum("_fuel").alias("_wf"), F.count("_fuel").alias("_wfn"),
                 F.sum("_sales").alias("_ws"), F.count("_sales").alias("_wsn"))
            .select(F.col("store").alias("_ys"), F.col("year").alias("_yy"),
-                   F.col("week").alias("_yw"),
+                   F.col(order).alias("_yw"),
                    F.sum("_wf").over(to_date).alias("_ytd_fuel"),
                    F.sum("_wfn").over(to_date).alias("_ytd_fuel_n"),
                    F.sum("_ws").over(to_date).alias("_ytd_sales"),
@@ -144,15 +144,18 @@ def _block_windows(groups: DataFrame, moving_rows: int, block_rows: int) -> Data
                                  "_mv_n": F.count("_fuel").over(moving)})
                    .where(~F.col("_copy")))
     same_week = (F.col("store").eqNullSafe(F.col("_ys")) & F.col("year").eqNullSafe(F.col("_yy"))
-                 & F.col("week").eqNullSafe(F.col("_yw")))
+                 & F.col(order).eqNullSafe(F.col("_yw")))
     return (with_moving.join(ytd, same_week, "inner")
             .drop("_pos", "_block", "_copy", "_ys", "_yy", "_yw"))
 
 
 def store_sales_trends(df: DataFrame, moving_rows: int = 4,
-                       block_rows: int = WINDOW_BLOCK_ROWS) -> DataFrame:
+                       block_rows: int = WINDOW_BLOCK_ROWS, order: str = "week") -> DataFrame:
     """Weekly fuel price and sales per store with year-to-date and moving figures.
 
+    ``order`` says what year-to-date figures follow: the ISO ``week``, which puts
+    early January in week 52 at the end of its year, or the ``date``.
+
     Rows equal in (store, date, fuel_price, weekly_sales) form one group.
     Per group: the fuel price (3 places) and the sales times the group's row
     count (2 places). Year-to-date over the store's groups of the same year
@@ -172,11 +175,11 @@ def store_sales_trends(df: DataFrame, moving_rows: int = 4,
     groups = _trend_groups(df)
     large, n_large = large_stores(df, block_rows)
     if n_large == 0:
-        figures = _whole_store_windows(groups, moving_rows)
+        figures = _whole_store_windows(groups, moving_rows, order)
     else:
         is_large = F.col("store").eqNullSafe(F.col("_large"))
-        small_part = _whole_store_windows(groups.join(large, is_large, "left_anti"), moving_rows)
-        large_part = _block_windows(groups.join(large, is_large, "left_semi"), moving_rows, block_rows)
+        small_part = _whole_store_windows(groups.join(large, is_large, "left_anti"), moving_rows, order)
+        large_part = _block_windows(groups.join(large, is_large, "left_semi"), moving_rows, block_rows, order)
         figures = small_part.unionByName(large_part)
 
     thousandth = F.lit(10 ** (exact.SCALE - 3))
@@ -195,7 +198,7 @@ def store_sales_trends(df: DataFrame, moving_rows: int = 4,
         exact.round_half_up_ratio(F.col("_mv_sum"), F.col("_mv_n") * thousandth, 3)
         .alias("rolling_avg_fuel_price"),
     )
-    return sort_by(out, "store", "year", "month", "week")
+    return sort_rows(out, "store", "year", "month", "week")
 
 
 def month_sales_ranking(df: DataFrame, holiday_flag: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ starts at the stored files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.operators import cleaning, features
 from storepulse.operators.ordering import number_rows, sort_rows
@@ -122,3 +123,32 @@ SELECT row_number() OVER (ORDER BY store NULLS LAST, date NULLS LAST, weekly_sal
 FROM store_sales
 """
 
+
+def csv_to_table(spark: SparkSession, tables_dir: str, table: str = "sales_from_csv", path: str | None = None) -> DataFrame:
+    """Save the cleaned panel as CSV, load that into ``table`` (replacing it) and return the stored rows."""
+    path = path or export_dir(spark, table)
+    csv_io.csv_sink(tables.store_sales(spark, tables_dir), path)
+    return catalog.csv_to_table(spark, table, path, CLEANED)
+
+
+CSV_TO_TABLE_SQL = "SELECT * FROM store_sales"
+
+
+def table_recreate(spark: SparkSession, tables_dir: str, table: str = "raw_sales_typed") -> DataFrame:
+    """Create ``table`` anew with the panel's declared types, fill it with the raw panel and return it."""
+    raw = cleaning.parse_dates(cleaning.normalize_column_names(tables.store_sales_raw(spark, tables_dir)))
+    measures = [f.name for f in CLEANED.fields if f.dataType.typeName() == "double"]
+    typed = cleaning.narrow_column_types(raw.withColumns({m: F.when(~F.isnan(m), F.col(m)) for m in measures}))
+    catalog.table_recreate(spark, table, CLEANED)
+    catalog.table_append(typed, table)
+    return spark.table(table)
+
+
+TABLE_RECREATE_SQL = """
+SELECT Store, CASE WHEN regexp_full_match(trim(Date), '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+                   THEN try_strptime(trim(Date), '%d-%m-%Y')::DATE END,
+  CASE WHEN NOT isnan(Weekly_Sales) THEN Weekly_Sales END, Holiday_Flag, CASE WHEN NOT isnan(Temperature) THEN Temperature END,
+  CASE WHEN NOT isnan(Fuel_Price) THEN Fuel_Price END, CASE WHEN NOT isnan(CPI) THEN CPI END,
+  CASE WHEN NOT isnan(Unemployment) THEN Unemployment END
+FROM store_sales_raw
+"""

@@ -21,12 +21,16 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
     With ``schema``, each field is bound by header name, cleaned and cast;
     a value that does not convert becomes null, or raises with ``strict``.
-    A header lacking one of the schema's columns raises.
+    A header lacking one of the schema's columns raises, and so does reading a
+    folder in which a file's header differs from the others'.
     """
     reader = spark.read.option("header", True)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    texts = reader.option("inferSchema", False).csv(path)
+    # Spark names columns by one file and reads the others by position; with the header
+    # as declared schema it raises for a file whose header differs.
+    header = T.StructType([T.StructField(c, T.StringType()) for c in reader.csv(path).columns])
+    texts = reader.option("enforceSchema", False).schema(header).csv(path)
     by_lower = {c.lower(): c for c in texts.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
     if missing:

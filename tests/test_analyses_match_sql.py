@@ -18,7 +18,7 @@ EXACT = [
     "store_fuel_price_profile", "store_sales_profile", "store_factor_report",
     "store_temp_category_counts", "store_temp_category_mix", "store_quarter_totals",
     "store_yearly_cpi_unemployment", "store_monthly_fuel_sales", "store_weekly_fuel_sales",
-    "store_sales_trends", "month_sales_ranking", "holiday_month_sales_ranking",
+    "store_sales_trends", "store_sales_trends_by_date", "month_sales_ranking", "holiday_month_sales_ranking",
     "yearly_sales_growth", "december_weekly_sales", "holiday_sales_by_store_date",
     "holiday_month_sales_in_years", "holiday_period_summary", "holiday_uplift_by_month",
     "store_week_sequence", "store_quarter_sales", "month_sales_by_year", "holiday_uplift_by_holiday",

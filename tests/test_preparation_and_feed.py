@@ -17,7 +17,7 @@ def _rows(df):
 
 
 @pytest.mark.parametrize("name", ["clean_sales", "build_features", "prepare_sales_tables",
-                                  "export_cleaned_csv", "sort_panel"])
+                                  "export_cleaned_csv", "sort_panel", "csv_to_table", "table_recreate"])
 def test_preparation_matches_sql(spark, odd_dir, name):
     job = getattr(preparation, name)
     sql = getattr(preparation, f"{name.upper()}_SQL")
