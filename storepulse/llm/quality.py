@@ -112,8 +112,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE
                 max_chars: int = SAMPLE_CHARS) -> dict[str, np.ndarray]:
     """Train on at most ``per_class`` texts of each label, of at most ``max_chars`` characters each."""
     known = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    rows = documents.where(F.length("text") <= max_chars).select("doc_id", "text").join(known, "doc_id")
-    sample = sample_by_class(rows, "quality", per_class).orderBy("doc_id").select("text", "quality").toArrow()
+    # The sample is drawn from the labels and broadcast, so that no text is shuffled.
+    chosen = F.broadcast(sample_by_class(known, "quality", per_class))
+    sample = (documents.where(F.length("text") <= max_chars).select("doc_id", "text").join(chosen, "doc_id")
+              .orderBy("doc_id").select("text", "quality").toArrow())
     return train(sample.column("text").combine_chunks(), sample.column("quality").to_numpy().astype(np.float32))
 
 

@@ -127,8 +127,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAMPL
                  max_chars: int = SAMPLE_CHARS) -> ToxicityModel:
     """Train on at most ``per_class`` toxic and other texts each, of at most ``max_chars`` characters."""
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
-    rows = documents.where(F.length("text") <= max_chars).select("doc_id", "text").join(known, "doc_id")
-    sample = sample_by_class(rows, "toxic", per_class).orderBy("doc_id").select("text", "toxic").toArrow()
+    # The sample is drawn from the labels and broadcast, so that no text is shuffled.
+    chosen = F.broadcast(sample_by_class(known, "toxic", per_class))
+    sample = (documents.where(F.length("text") <= max_chars).select("doc_id", "text").join(chosen, "doc_id")
+              .orderBy("doc_id").select("text", "toxic").toArrow())
     return train(sample.column("text").combine_chunks(), sample.column("toxic").to_numpy())
 
 

@@ -16,7 +16,8 @@ def sample_by_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
     """At most ``per_class`` rows of each label, chosen by a hash of ``doc_id``.
 
     A first cut by hash leaves about three times as many, whatever the size of
-    the table, so that no task sorts more than that.
+    the table, so that no task sorts more than that. Class sizes are broadcast: one
+    row for each label a model tells apart.
     """
     sizes = rows.groupBy(F.col(label).alias("__label")).agg(F.count(F.lit(1)).alias("__size"))
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
