@@ -68,6 +68,11 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def tasks_for_scan(scan: DataFrame) -> int:
+    """Tasks to sort a plain table scan with: the session's number, or one for every eight input splits if more."""
+    return max(int(scan.sparkSession.conf.get("spark.sql.shuffle.partitions")), scan.rdd.getNumPartitions() // 8)
+
+
 def number_rows(df: DataFrame, order: Sequence, name: str = "position",
                 partitions: int | None = None) -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order``.

@@ -18,10 +18,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from storepulse.session import materialize
+from storepulse.session import materialize, temporary_copies
 
 _VALUE = "__q_value"
 _COUNT = "__q_count"
@@ -40,24 +40,9 @@ def _rank_bounds(probs: Sequence[float], n: int) -> list[tuple[float, int, int]]
     return out
 
 
-def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
-                    count: int | None = None, partitions: int | None = None) -> list[float | None]:
-    """Exact quantiles of the non-null values of ``value``; ``None`` each when there are none.
-
-    ``count`` may pass the number of non-null values when the caller already
-    has it, saving one aggregate.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    values = df.select(v.cast("double").alias(_VALUE)).where(F.col(_VALUE).isNotNull())
-    counts = values.groupBy(_VALUE).agg(F.count(F.lit(1)).alias(_COUNT))
-    if count is None:
-        count = values.count()
-    if not count:
-        return [None for _ in probs]
-    bounds = _rank_bounds(probs, count)
-    wanted = sorted({r for _, lo, hi in bounds for r in (lo, hi)})
-
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _rows_at(counts: DataFrame, wanted: Sequence[int], partitions: int | None) -> list[Row]:
+    """The ``(value, count)`` rows that cover the wanted 0-based ranks, with the ranks they cover."""
+    n_parts = partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (counts.repartitionByRange(n_parts, F.col(_VALUE).asc())
               .withColumn(_PART, F.spark_partition_id()))
     in_task = Window.partitionBy(_PART).orderBy(_VALUE).rowsBetween(Window.unboundedPreceding, 0)
@@ -77,7 +62,28 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
     for r in wanted:
         cond = (F.col("first_rank") <= r) & (F.col("end_rank") > r)
         hit = cond if hit is None else hit | cond
-    rows = ranked.where(hit).collect()
+    return ranked.where(hit).collect()
+
+
+def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
+                    count: int | None = None, partitions: int | None = None) -> list[float | None]:
+    """Exact quantiles of the non-null values of ``value``; ``None`` each when there are none.
+
+    ``count`` may pass the number of non-null values when the caller already
+    has it, saving one aggregate.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    values = df.select(v.cast("double").alias(_VALUE)).where(F.col(_VALUE).isNotNull())
+    counts = values.groupBy(_VALUE).agg(F.count(F.lit(1)).alias(_COUNT))
+    if count is None:
+        count = values.count()
+    if not count:
+        return [None for _ in probs]
+    bounds = _rank_bounds(probs, count)
+    wanted = sorted({r for _, lo, hi in bounds for r in (lo, hi)})
+
+    with temporary_copies(df.sparkSession):
+        rows = _rows_at(counts, wanted, partitions)
 
     def at(rank: int) -> float:
         for row in rows:

@@ -8,18 +8,20 @@ through cleaning and features.
 The classified lines are written once to the cluster's shared checkpoint
 folder, then every table is written from that copy: the text is parsed once
 however many tables are written, and a lost executor does not force a
-re-parse.
+re-parse. The copy is removed once the tables are written.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions import exact, text
 from storepulse.operators import feed, features
-from storepulse.schemas import CLEANING_PLACES, PANEL_COLUMNS
-from storepulse.session import materialize
+from storepulse.schemas import CLEANING_PLACES, FEED_ROW, PANEL_COLUMNS
+from storepulse.session import materialize, temporary_copies
 from storepulse.sources import catalog, tables
 
 QUARANTINE_TABLE = "feed_quarantine"
@@ -46,18 +48,15 @@ def ingest_sales_feed(spark: SparkSession, tables_dir: str,
     Each target table named in the manifest is replaced with its rows.
     Returns the loaded rows of all targets, read back from the tables.
     """
-    classified = _classified(spark, tables_dir)
-    loaded = feed.loaded_rows(classified)
     targets = sorted(r[0] for r in tables.feed_files(spark, tables_dir)
-                     .select("target_table").distinct().collect())
-    for target in targets:
-        catalog.table_replace(loaded.where(F.col("target_table") == target), target)
-    catalog.table_replace(feed.rejected_lines(classified), quarantine_table)
-    result = None
-    for target in targets:
-        part = spark.table(target)
-        result = part if result is None else result.unionByName(part)
-    return result
+                     .select("target_table").where("target_table is not null").distinct().collect())
+    with temporary_copies(spark):
+        classified = _classified(spark, tables_dir)
+        loaded = feed.loaded_rows(classified)
+        for target in targets:
+            catalog.table_replace(loaded.where(F.col("target_table") == target), target)
+        catalog.table_replace(feed.rejected_lines(classified), quarantine_table)
+    return reduce(DataFrame.unionByName, [spark.table(t) for t in targets] or [spark.createDataFrame([], FEED_ROW)])
 
 
 def feed_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,9 +79,10 @@ def feed_to_feature_tables(spark: SparkSession, tables_dir: str, prefix: str = "
     quarantine ``<prefix>_quarantine`` are replaced. Returns the feature rows
     keyed by file and line.
     """
-    classified = _classified(spark, tables_dir).where(F.col("target_table") == RAW_TARGET)
-    catalog.table_replace(feed.loaded_rows(classified).drop("target_table"), f"{prefix}_raw")
-    catalog.table_replace(feed.rejected_lines(classified), f"{prefix}_quarantine")
+    with temporary_copies(spark):
+        classified = _classified(spark, tables_dir).where(F.col("target_table") == RAW_TARGET)
+        catalog.table_replace(feed.loaded_rows(classified).drop("target_table"), f"{prefix}_raw")
+        catalog.table_replace(feed.rejected_lines(classified), f"{prefix}_quarantine")
     raw = spark.table(f"{prefix}_raw")
     catalog.table_replace(clean_feed_rows(raw).select("file_path", "line_no", *PANEL_COLUMNS),
                           f"{prefix}_cleaned")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators import cleaning, features
-from storepulse.operators.ordering import number_rows, sort_rows
+from storepulse.operators.ordering import number_rows, sort_rows, tasks_for_scan
 from storepulse.schemas import CLEANED, PANEL_COLUMNS
 from storepulse.session import export_dir
 from storepulse.sources import catalog, csv_io, tables
@@ -112,7 +112,8 @@ def sort_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows equal in store and date are further ordered by their other columns,
     so only exact copies share an interchangeable position.
     """
-    numbered = number_rows(tables.store_sales(spark, tables_dir), PANEL_COLUMNS)
+    panel = tables.store_sales(spark, tables_dir)
+    numbered = number_rows(panel, PANEL_COLUMNS, partitions=tasks_for_scan(panel))
     return numbered.select("position", *PANEL_COLUMNS)
 
 

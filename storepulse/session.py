@@ -10,11 +10,17 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 EXPORT_DIR_CONF = "spark.storepulse.export.dir"
 
+# Folders written by ``materialize`` in the innermost ``temporary_copies`` block.
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
 
 def build_session(master: str = "local[*]", app_name: str = "storepulse",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -41,8 +47,9 @@ def build_session(master: str = "local[*]", app_name: str = "storepulse",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Uses the session's ``spark.checkpoint.dir``. Only when it is unset (a local
-    session, as in tests) a folder under the shared warehouse is registered.
+    Uses the session's ``spark.checkpoint.dir``. Only when it is unset a folder
+    under the warehouse is registered; on a cluster that raises unless the
+    warehouse is on shared storage, since each machine would write to its own disk.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -50,22 +57,46 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = os.path.join(warehouse_dir(spark), "_checkpoints")
+        if "://" not in configured and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
     This cuts the lineage like a checkpoint, but computes the data in a
     single job (an eager RDD checkpoint computes it once to count and again
-    to write). Each call writes a fresh folder.
+    to write). Each call writes a fresh folder, which stays unless the call is
+    made inside ``temporary_copies`` without ``keep``.
     """
     path = os.path.join(checkpoint_dir(df.sparkSession), f"{label}-{uuid.uuid4().hex}")
+    made = _copies.get()
+    if made is not None and not keep:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``materialize`` writes inside this block when it ends.
+
+    For work whose result is stored or collected within the block; nothing that
+    still reads from those folders may leave it.
+    """
+    made: list[str] = []
+    token = _copies.set(made)
+    try:
+        yield
+    finally:
+        _copies.reset(token)
+        for name in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.sql.warehouse.dir")
     return path[len("file:"):] if path.startswith("file:") else path

@@ -8,33 +8,36 @@ the requested schema. Without a schema, Spark infers types.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.functions import text
 
+HEADER_READERS = 16
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             strict: bool = False) -> DataFrame:
-    """Read a CSV file or folder with a header row.
 
-    With ``schema``, each field is bound by header name, cleaned and cast;
-    a value that does not convert becomes null, or raises with ``strict``.
-    A header lacking one of the schema's columns raises, and so does reading a
-    folder in which a file's header differs from the others'.
-    """
-    reader = spark.read.option("header", True)
-    if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    # Spark names columns by one file and reads the others by position; with the header
-    # as declared schema it raises for a file whose header differs.
-    header = T.StructType([T.StructField(c, T.StringType()) for c in reader.csv(path).columns])
-    texts = reader.option("enforceSchema", False).schema(header).csv(path)
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Files at ``path`` by their header; only the first line of each is read."""
+    files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = pool.map(lambda f: tuple(spark.read.option("header", True).csv(f).columns), files)
+        for header, file in zip(headers, files):
+            if header:
+                found.setdefault(header, []).append(file)
+    return found
+
+
+def _bind(texts: DataFrame, schema: T.StructType, strict: bool) -> DataFrame:
+    """Text columns matched with ``schema`` by name, cleaned and cast."""
     by_lower = {c.lower(): c for c in texts.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
     if missing:
-        raise ValueError(f"CSV header at {path} lacks columns {missing}; found {texts.columns}")
+        raise ValueError(f"CSV header lacks columns {missing}; found {texts.columns}")
     cols = []
     for f in schema.fields:
         value = text.clean_field(F.col(f"`{by_lower[f.name.lower()]}`"))
@@ -48,6 +51,28 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return texts.select(*cols)
 
 
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             strict: bool = False) -> DataFrame:
+    """Read a CSV file or folder with header rows.
+
+    With ``schema``, each field is bound by the header of its own file, cleaned
+    and cast; a value that does not convert becomes null, or raises with
+    ``strict``. A header lacking one of the schema's columns raises. Without
+    ``schema``, reading a folder raises if a file's header differs from the others'.
+    """
+    reader = spark.read.option("header", True)
+    if schema is None:
+        return reader.option("inferSchema", True).option("enforceSchema", False).csv(path)
+    # Spark names columns by one file and reads the others by position, so files are read by header.
+    parts = []
+    for header, files in _files_by_header(spark, path).items():
+        names = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        parts.append(_bind(reader.schema(names).csv(files), schema, strict))
+    if not parts:
+        raise ValueError(f"no CSV header found at {path}")
+    return reduce(DataFrame.union, parts)
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header, ISO dates and empty nulls, replacing it."""
     (df.write.mode("overwrite")

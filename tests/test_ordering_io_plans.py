@@ -6,11 +6,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from storepulse.operators import feed
 from storepulse.operators.ordering import number_rows, number_within
 from storepulse.plans import analyses, ingestion, preparation, profiles
 from storepulse.schemas import CLEANED
+from storepulse.session import checkpoint_dir
 from storepulse.sources import catalog, csv_io
 
 
@@ -56,6 +58,44 @@ def test_csv_round_trip_replaces_and_binds_by_header(spark, odd_dir):
     assert rows[1].unemployment is None
 
 
+def test_csv_folder_binds_each_file_by_its_own_header(spark, tmp_path):
+    # Made-up rows; the second file swaps sales and holiday flag, the third is empty.
+    (tmp_path / "a.csv").write_text("store,date,weekly_sales,holiday_flag,temperature,fuel_price,cpi,unemployment\n"
+                                    "1,2010-02-05,1500,0,40,2.5,200,8\n")
+    (tmp_path / "b.csv").write_text("Store,Date,Holiday_Flag,Weekly_Sales,Temperature,Fuel_Price,CPI,Unemployment\n"
+                                    "2,2010-02-12,1,2500,40,2.5,200,8\n")
+    (tmp_path / "c.csv").write_text("")
+    rows = csv_io.csv_scan(spark, str(tmp_path), CLEANED, strict=True).orderBy("store").collect()
+    assert [(r.store, r.weekly_sales, r.holiday_flag) for r in rows] == [(1, 1500.0, 0), (2, 2500.0, 1)]
+
+
+def test_a_large_export_is_spread_over_tasks(spark):
+    # Made-up lines: one file holds nearly all of them, and broadcasts are off.
+    header = "Store,Date,Weekly_Sales,Holiday_Flag,Temperature,Fuel_Price,CPI,Unemployment"
+    lines = spark.range(1, 4001).select(
+        F.lit("history.csv").alias("file_path"), F.col("id").alias("line_no"),
+        F.when(F.col("id") == 1, header).otherwise(F.concat("id", F.lit(",05-02-2010,1,0,40,2.5,200,8"))).alias("line"))
+    files = spark.createDataFrame([("history.csv", "weekly_sales_raw", 4000)], "file_path string, target_table string, line_count long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        loaded = feed.loaded_rows(feed.classify_lines(lines, files, slice_lines=100))
+        sizes = [r["count"] for r in loaded.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before[0])
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before[1])
+    assert sum(sizes) == 3999 and max(sizes) < 2000
+
+
+def test_jobs_remove_their_saved_copies(spark, small_dir):
+    folder = checkpoint_dir(spark).replace("file:", "")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    ingestion.ingest_sales_feed(spark, small_dir)
+    profiles.cpi_histogram(spark, small_dir).collect()
+    assert set(os.listdir(folder)) == before
+
+
 def test_catalog_tables_replace_and_recreate(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, s string")
     catalog.table_replace(df, "storepulse_io_check")
@@ -217,7 +257,6 @@ def test_column_names_and_date_text(spark):
 
 def test_hot_key_rows_spread_over_tasks(spark):
     # One key holds half of all rows, as copies of a single row.
-    from pyspark.sql import functions as F
     hot = spark.range(4000).select(F.lit(1).alias("k"), F.lit(0).alias("v"))
     rest = spark.range(4000).select((F.col("id") % 97).alias("k"), F.col("id").alias("v"))
     numbered = number_rows(hot.unionByName(rest), ["k", "v"], partitions=8)
