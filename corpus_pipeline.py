@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents that it
 keeps, with all their columns. ``run`` writes each stage's result once as Parquet
-in the shared checkpoint folder and starts the next stage from there.
+in the shared checkpoint folder and starts the next stage from there; what a stage
+saved for itself is removed once its result is written.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import decontamination, language, mixing, near_duplicates, substring_dedup
-from storepulse.session import materialize
+from storepulse.session import materialize, temporary_copies
 from storepulse.sources import tables
 
 
@@ -54,6 +55,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
     docs = tables.load(spark, tables_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), "corpus")
+    for name, stage in STAGES:
+        with temporary_copies(spark):
+            docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"), keep=True)
     return docs
