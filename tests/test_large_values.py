@@ -42,6 +42,6 @@ def test_csv_folder_with_differing_headers_needs_a_schema(spark, tmp_path):
     for part, order in (("a", names), ("b", names[::-1])):
         (tmp_path / f"{part}.csv").write_text(",".join(order) + "\n" + ",".join("1" for _ in order) + "\n")
     with pytest.raises(Exception, match="header"):
-        csv_io.csv_scan(spark, str(tmp_path)).collect()
-    rows = csv_io.csv_scan(spark, str(tmp_path), CLEANED).collect()
+        csv_scan(spark, str(tmp_path)).collect()
+    rows = csv_scan(spark, str(tmp_path), CLEANED).collect()
     assert [(r.store, r.weekly_sales, r.unemployment) for r in rows] == [(1, 1.0, 1.0)] * 2
