@@ -17,7 +17,7 @@ With 5 rows and 25 bands, a pair at the threshold of 0.85 misses every bucket
 with probability below one in a million.
 
 Edge cases: a text of one to four words is one shingle; a text without words, or
-null, is linked with nothing.
+null, is linked with nothing. Rows without an id are never dropped.
 """
 
 from __future__ import annotations
@@ -163,11 +163,13 @@ def _links_between_members(stars: DataFrame, sets: DataFrame, component: DataFra
               .select("center", F.col("member").alias("id"), F.coalesce("component", "member").alias("component"),
                       (F.coalesce("component", "member") != F.coalesce("center_component", "center")).alias("apart")))
     placed = materialize(placed, "members-apart")
-    open_centers = placed.where("apart").select("center").distinct()
-    members = placed.join(open_centers, "center", "left_semi").join(sets, "id")
-    total = members.groupBy("center").agg(F.ceil(F.sum(F.length("shingles")) / (8 * BLOCK_SHINGLES)).alias("blocks"))
+    # Members are dealt to blocks before their sets join them, so that no task holds all sets around one centre.
+    members = placed.join(placed.where("apart").select("center").distinct(), "center", "left_semi")
+    total = (members.join(sets.select("id", F.length("shingles").alias("bytes")), "id").groupBy("center")
+             .agg(F.ceil(F.sum("bytes") / (8 * BLOCK_SHINGLES)).alias("blocks")))
     one = F.struct("id", "component", "shingles")
-    dealt = members.join(total, "center").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    dealt = (members.join(total, "center").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
+             .join(sets, "id"))
     blocks = dealt.groupBy("center", "block").agg(F.collect_list(one).alias("others"))
     apart = dealt.where("apart").groupBy("center", "block").agg(F.collect_list(one).alias("apart")).drop("block")
     return apart.join(blocks, "center").select("apart", "others").mapInArrow(_compare_blocks, "a long, b long")
