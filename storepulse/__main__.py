@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from storepulse.plans import analyses, dashboard, ingestion, preparation, profiles
+from storepulse.plans import analyses, dashboard, ingestion, models, preparation, profiles
 
-MODULES = (analyses, profiles, preparation, ingestion, dashboard)
+MODULES = (analyses, profiles, preparation, ingestion, dashboard, models)
 
 
 def jobs() -> dict:

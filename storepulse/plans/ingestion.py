@@ -3,7 +3,8 @@
 ``ingest_sales_feed`` loads every listed file into its target raw table and
 sets malformed lines aside; ``feed_load_audit`` reconciles what was found
 with the manifest; ``feed_to_feature_tables`` carries the raw rows on
-through cleaning and features.
+through cleaning and features; ``merge_sales_feed`` keeps the latest version
+of each store-week.
 
 The classified lines are written once to the cluster's shared checkpoint
 folder, then every table is written from that copy: the text is parsed once
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions import exact, text
-from storepulse.operators import feed, features
+from storepulse.operators import feed, features, versions
 from storepulse.schemas import CLEANING_PLACES, FEED_ROW, PANEL_COLUMNS
 from storepulse.session import materialize, temporary_copies
 from storepulse.sources import catalog, tables
@@ -90,6 +91,25 @@ def feed_to_feature_tables(spark: SparkSession, tables_dir: str, prefix: str = "
     return spark.table(f"{prefix}_features")
 
 
+def merge_sales_feed(spark: SparkSession, tables_dir: str, table: str = "current_sales") -> DataFrame:
+    """Keep one current row per store and week of all listed exports: the latest arrival wins.
+
+    ``table`` holds the current rows, ``<table>_history`` the versions they replaced and
+    ``<table>_set_aside`` rows without a usable store or date, with the date as written.
+    All three are replaced, so merging the same files again changes nothing.
+    """
+    arrivals = tables.feed_files(spark, tables_dir).groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
+    with temporary_copies(spark):
+        rows = feed.loaded_rows(_classified(spark, tables_dir)).where(F.col("target_table") == RAW_TARGET).drop("target_table")
+        dated = rows.withColumnRenamed("date", "date_text").withColumn("date", text.parse_day_first_date("date_text"))
+        usable = F.col("store").isNotNull() & F.col("date").isNotNull()
+        catalog.table_replace(dated.where(~usable).drop("date").withColumnRenamed("date_text", "date"), f"{table}_set_aside")
+        delivered = dated.where(usable).drop("date_text").join(arrivals, "file_path")
+        catalog.table_replace(versions.current_versions(delivered), table)
+        catalog.table_replace(versions.replaced_versions(delivered, spark.table(table)), f"{table}_history")
+    return spark.table(table).select(*PANEL_COLUMNS, "file_path", "line_no", "version_count")
+
+
 # --- DuckDB statements of the same results ------------------------------------
 
 _NAMES = ["store", "date", "weekly_sales", "holiday_flag", "temperature", "fuel_price", "cpi",
@@ -182,3 +202,17 @@ SELECT *, CAST(month(date) AS INTEGER) AS month, CAST(quarter(date) AS INTEGER)
        WHEN temperature > 80 THEN 'hot' END AS temp_category
 FROM cleaned
 """
+
+MERGE_SALES_FEED_SQL = FEED_CLASSIFICATION_SQL + """, versions AS (
+  SELECT c.* REPLACE (CASE WHEN regexp_full_match(trim(date), '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+                           THEN try_strptime(trim(date), '%d-%m-%Y')::DATE END AS date), a.arrived_at
+  FROM classified c JOIN (SELECT file_path, max(arrived_at) AS arrived_at FROM feed_files GROUP BY file_path) a
+    ON c.file_path = a.file_path
+  WHERE outcome = 'loaded' AND target_table = 'weekly_sales_raw'
+)
+SELECT store, date, weekly_sales, holiday_flag, temperature, fuel_price, cpi, unemployment, file_path, line_no,
+  COUNT(*) OVER (PARTITION BY store, date) AS version_count
+FROM versions WHERE store IS NOT NULL AND date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY store, date
+  ORDER BY arrived_at DESC NULLS LAST, file_path DESC, line_no DESC) = 1
+"""

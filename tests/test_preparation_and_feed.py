@@ -24,7 +24,7 @@ def test_preparation_matches_sql(spark, odd_dir, name):
     assert_same_rows(_rows(job(spark, odd_dir)), duckdb_rows(odd_dir, sql))
 
 
-@pytest.mark.parametrize("name", ["ingest_sales_feed", "feed_load_audit", "feed_to_feature_tables"])
+@pytest.mark.parametrize("name", ["ingest_sales_feed", "feed_load_audit", "feed_to_feature_tables", "merge_sales_feed"])
 def test_feed_jobs_match_sql(spark, odd_dir, name):
     job = getattr(ingestion, name)
     sql = getattr(ingestion, f"{name.upper()}_SQL")
