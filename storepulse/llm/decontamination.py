@@ -30,6 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.llm.rows import row_texts, without_rows
 from storepulse.llm.words import run_hashes, slices, split_words
 from storepulse.sources import tables
 
@@ -157,8 +158,7 @@ def _finder(indexes: list[ItemIndex], similarity: float):
 
 def decontaminate(documents: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``documents`` without those that hold a benchmark item."""
-    found = find_items(documents, items, similarity).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    return without_rows(documents, find_items(row_texts(documents), items, similarity))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

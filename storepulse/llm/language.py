@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.llm.rows import row_texts, without_rows
 from storepulse.llm.training import Adam, fold, sample_by_class
 from storepulse.llm.words import slices, text_bytes
 from storepulse.sources import tables
@@ -190,6 +191,12 @@ def identify_languages(documents: DataFrame, languages: list[str], weights: Weig
     return documents.select("doc_id", "text").mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double")
 
 
+def keep_known_languages(documents: DataFrame) -> DataFrame:
+    """``documents`` without those in no language, that is, null texts and texts without a letter."""
+    found = identify_languages(row_texts(documents), *fit_languages(documents))
+    return without_rows(documents, found.where(F.col("lang_pred") == UNKNOWN))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of all ``documents``, learned from all folds of four but the third, which is held out."""
     documents = tables.load(spark, tables_dir, "documents")

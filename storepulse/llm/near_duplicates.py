@@ -17,7 +17,8 @@ With 5 rows and 25 bands, a pair at the threshold of 0.85 misses every bucket
 with probability below one in a million.
 
 Edge cases: a text of one to four words is one shingle; a text without words, or
-null, is linked with nothing. Rows without an id are never dropped.
+null, is linked with nothing. Rows without an id are never dropped. Of rows that
+repeat both id and text, removal keeps one.
 """
 
 from __future__ import annotations
@@ -208,7 +209,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each group of near-duplicates."""
     extra = near_duplicates(documents).where("not kept").select("doc_id")
-    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+    kept = documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+    repeated = materialize(documents.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+                           .where("n > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*documents.columns)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

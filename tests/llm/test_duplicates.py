@@ -60,6 +60,9 @@ def test_removal_keeps_columns_and_repeated_rows(spark, odd_documents, no_docume
     assert near_duplicates.near_duplicates(no_documents).count() == 0
     twice = near_duplicates.near_duplicates(odd_documents.union(odd_documents))
     assert twice.count() == 24
+    once = near_duplicates.drop_near_duplicates(odd_documents.union(odd_documents))
+    assert once.columns == odd_documents.columns
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, kept.collect()), key=repr)
 
 
 def test_components_of_a_long_chain(spark):

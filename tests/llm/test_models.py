@@ -46,6 +46,17 @@ def test_languages_are_told_apart(spark, odd_documents, no_documents):
     assert {r.lang_pred for r in language.identify_languages(odd_documents, *nothing).collect()} == {"und"}
 
 
+def test_texts_in_no_language_go(spark, odd_documents, odd_texts, no_documents):
+    letters = documents(spark, {i: sentence(i, 20) for i in range(20, 40)}, lang=dict.fromkeys(range(20, 40), "aa"))
+    # A row without an id, and one that shares its id with a text in no language.
+    more = documents(spark, {None: "12 34", 1: "some words"})
+    kept = language.keep_known_languages(odd_documents.union(letters).union(more))
+    assert kept.columns == odd_documents.columns
+    assert {(r.doc_id, r.text) for r in kept.where("doc_id < 20 or doc_id is null").collect()} == \
+        {(i, t) for i, t in odd_texts.items() if i > 3} | {(1, "some words")}
+    assert language.keep_known_languages(no_documents).count() == 0
+
+
 def test_backpropagation_matches_finite_differences():
     rng = np.random.default_rng(1)
     texts, labels = pa.array(["abcab", "bca"]), np.array([0, 1])

@@ -41,6 +41,8 @@ def test_benchmark_items_are_found(spark, odd_documents, odd_texts, no_documents
     assert set(found) == {(70, 1), (71, 1), (73, 2), (5, 5)}
     assert found[70, 1].first_word == 9 and found[70, 1].similarity == 1 > found[71, 1].similarity >= 0.8
     assert {r.doc_id for r in decontamination.decontaminate(odd_documents, items).collect()} == set(odd_texts) - {5}
+    nameless = documents(spark, {None: f"a {item} b", 5: "other words"})
+    assert [r.text for r in decontamination.decontaminate(nameless.union(odd_documents.where("doc_id = 5")), items).collect()] == ["other words"]
     assert decontamination.decontaminate(odd_documents, items.limit(0)).count() == len(odd_texts)
     assert decontamination.decontaminate(no_documents, items).count() == 0
 
