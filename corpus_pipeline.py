@@ -9,7 +9,6 @@ saved for itself is removed once its result is written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storepulse.llm import decontamination, language, mixing, near_duplicates, substring_dedup
 from storepulse.session import materialize, temporary_copies
@@ -18,9 +17,7 @@ from storepulse.sources import tables
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter."""
-    found = language.identify_languages(docs, *language.fit_languages(docs))
-    rejected = found.where(F.col("lang_pred") == language.UNKNOWN).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return language.keep_known_languages(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
