@@ -5,13 +5,15 @@ times its size gives ``floor(r)`` certain copies of each document; the rest of
 its target is filled with one further copy of some documents. Those are drawn
 by Pareto order sampling: a document with uniform number ``u`` and inclusion
 probability ``p`` ranks by ``(u / (1 - u)) / (p / (1 - p))``, and the lowest
-ranks are taken until the words are used up. A few of the documents left over,
-of falling size, fill the gap that remains.
+ranks are taken until the words are used up. From there on, documents that no
+longer fit are passed over and the others are taken in rank order, until none
+of those left fits the gap.
 
 ``u`` is a hash of the document's id and text, so a rerun draws the same mix
 on any number of executors. No source is ever sorted as a whole: ranks fall
 into fixed bins, bins are summed, and only the bin in which the words run out
-is looked at row by row.
+is looked at row by row. The gap is smaller than one document, and of each size
+only as many documents are looked at as could fill it.
 
 Edge cases: a null or blank text has size 0 and takes no words; a null source
 is a source of its own; rows equal in all columns are drawn or left together;
@@ -77,7 +79,8 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_co
     """
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
     docs = materialize(documents.select("doc_id", "source", word_count("text").alias("size"),
-                                        key.alias("text_key")), "mix-sizes")
+                                        key.alias("text_key"))
+                       .withColumn("words", F.sum("size").over(Window.partitionBy("source", "text_key"))), "mix-sizes")
     sources = (source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies)
                .withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
                .withColumn("whole", F.floor(F.col("rate") + 1e-12))
@@ -113,22 +116,31 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_co
     chosen = (placed.join(cut, F.col("source").eqNullSafe(F.col("cut_source")), "left")
               .withColumn("drawn", drawn))
 
-    # Fill the gap: of the documents left, one per half power of two, largest first, as long as they fit.
-    fillers = (chosen.where("not drawn and rank is not null and size > 0 and size <= gap")
-               .groupBy("source", F.floor(2 * F.log2("size")).alias("class"))
-               .agg(F.min(F.struct("rank", "size", "text_key")).alias("next"), F.first("gap").alias("gap"))
-               .groupBy("source").agg(F.sort_array(F.collect_list(F.struct("next.size", "next.text_key")), False)
-                                      .alias("next"), F.first("gap").alias("gap")))
-    fits = F.aggregate("next", F.struct(F.col("gap").alias("gap"), F.array().cast("array<bigint>").alias("keys")),
-                       lambda done, doc: F.when(doc["size"] <= done["gap"], F.struct(
-                           (done["gap"] - doc["size"]).alias("gap"),
-                           F.array_append(done["keys"], doc["text_key"]).alias("keys"))).otherwise(done))
-    closing = fillers.select(F.col("source").alias("end_source"), fits["keys"].alias("end_keys"))
+    # Fill the gap in rank order. A document is passed over if an earlier one of at most its size was.
+    left = chosen.where("not drawn and rank is not null and size > 0 and words <= gap")
+    earlier = Window.partitionBy("source", "words").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    near = (left.groupBy("source", "words", "bin").agg(F.sum("size").alias("used"), F.first("gap").alias("gap"))
+            .withColumn("before", F.coalesce(F.sum("used").over(earlier), F.lit(0))).where("before <= gap")
+            .select(F.col("source").alias("near_source"), F.col("words").alias("near_words"), F.col("bin").alias("near_bin")))
+    fillers = (left.join(near, F.col("source").eqNullSafe(F.col("near_source")) & (F.col("words") == F.col("near_words"))
+                         & (F.col("bin") == F.col("near_bin")), "left_semi")
+               .groupBy("source").agg(F.sort_array(F.collect_set(F.struct("rank", "words"))).alias("next"), F.first("gap").alias("gap")))
+    filled = F.aggregate(
+        "next", F.struct(F.col("gap").alias("gap"), F.lit((1 << 63) - 1).alias("least"),
+                         F.array().cast("array<struct<rank:double,words:bigint>>").alias("passed")),
+        lambda done, doc: F.when(doc["words"] <= done["gap"], F.struct(
+            (done["gap"] - doc["words"]).alias("gap"), done["least"].alias("least"), done["passed"].alias("passed")))
+        .when(doc["words"] < done["least"], F.struct(
+            done["gap"].alias("gap"), doc["words"].alias("least"), F.array_append(done["passed"], doc).alias("passed")))
+        .otherwise(done))
+    closing = fillers.select(F.col("source").alias("end_source"), filled["passed"].alias("passed"))
     closes = F.col("source").eqNullSafe(F.col("end_source"))
+    fills = (F.col("rank").isNotNull() & (F.col("words") <= F.col("gap"))
+             & ~F.exists("passed", lambda doc: (doc["rank"] <= F.col("rank")) & (doc["words"] <= F.col("words"))))
     return (chosen.join(closing, closes, "left")
-            .withColumn("copies", F.when(F.col("size") > 0, F.col("whole") + (
-                F.col("drawn") | F.coalesce(F.array_contains("end_keys", F.col("text_key")), F.lit(False))).cast("long"))
-                .otherwise(F.lit(0)).cast("long"))
+            .withColumn("copies", F.when(F.col("size") > 0, F.col("whole")
+                                         + (F.col("drawn") | F.coalesce(fills, F.lit(False))).cast("long"))
+                        .otherwise(F.lit(0)).cast("long"))
             .select("doc_id", "source", "size", F.col("source_size").cast("long"), "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken"), "text_key"))
 

@@ -31,6 +31,29 @@ def test_mix_comes_near_its_targets(spark, odd_documents, no_documents):
     assert mixing.mix_sources(no_documents).count() == 0
 
 
+def test_long_documents_leave_room_for_others(spark):
+    texts = {0: sentence(0, 20_000), 999: sentence(999, 15_000)} | {i: sentence(i, 100) for i in range(1, 101)}
+    rows = mixing.mix_sources(documents(spark, texts, source={i: "b" if i == 999 else "a" for i in texts})).where("source = 'a'").collect()
+    assert rows[0].target == 15_000 and sum(r.taken for r in rows) == 10_000
+
+
+def test_documents_are_taken_in_rank_order_while_they_fit(spark):
+    sizes = {i: (1 + i * 37 % 90, 2000 + i, 300)[i % 3 if i % 7 else 0] for i in range(200)}
+    docs = documents(spark, {i: sentence(i, n) for i, n in sizes.items()}, source={i: (None, "s", "t")[i // 3 % 3] for i in sizes})
+    # Rows equal in all columns are taken together.
+    rows = mixing.mix_sources(docs.union(docs.where("doc_id % 5 = 0"))).collect()
+    for source in (None, "s", "t"):
+        of = [r for r in rows if r.source == source]
+        whole = int(of[0].target / of[0].source_size + 1e-12)
+        gap, alike = of[0].target - whole * of[0].source_size, {}
+        for r in of:
+            alike.setdefault((r.text_key % (1 << 64)) >> 11, []).append(r)
+        for _, same in sorted(alike.items()):
+            fits = sum(r.size for r in same) <= gap and gap > 0
+            gap -= fits * sum(r.size for r in same)
+            assert {r.copies for r in same} == {whole + fits}
+
+
 def test_benchmark_items_are_found(spark, odd_documents, odd_texts, no_documents):
     item, other = sentence(70, 30), sentence(71, 25)
     words = item.split()
