@@ -80,7 +80,9 @@ def snippets(words: Words, window: int = WINDOW) -> tuple[np.ndarray, ...]:
     breaks = np.append(np.flatnonzero(new | ~whole), n)
     end = breaks[np.searchsorted(breaks, start, "right")]
     repeats = np.append(0, np.cumsum(often > 1))
-    return start, end - start, names[start], span_hashes(hashes, start, end + window - 1), repeats[end] > repeats[start]
+    # One anchor lies in at most ``window - anchor + 1`` windows, so a longer snippet holds its anchor twice.
+    inner = (repeats[end] > repeats[start]) | (end - start > window - min(ANCHOR, window) + 1)
+    return start, end - start, names[start], span_hashes(hashes, start, end + window - 1), inner
 
 
 def _find_snippets(window: int):

@@ -90,6 +90,12 @@ def test_repeats_match_brute_force(spark, odd_texts, options):
     assert {r.doc_id: (r.n_words, r.n_removed, (r.text or "").encode().split()) for r in found} == _without_repeats(texts)
 
 
+def test_lines_repeated_in_one_document_go(spark):
+    texts = {i: " ".join([sentence(i, 10), *[sentence(100 + i, 27 + i % 3)] * (3 + i // 3), sentence(200 + i, 10)]) for i in range(9)}
+    found = substring_dedup.remove_repeats(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text.encode().split()) for r in found} == _without_repeats(texts)
+
+
 def test_texts_without_repeats_stay_as_they_are(spark, odd_documents, odd_texts, no_documents):
     cut = substring_dedup.cut_repeats(odd_documents)
     assert cut.schema.names == odd_documents.schema.names
