@@ -192,8 +192,14 @@ def identify_languages(documents: DataFrame, languages: list[str], weights: Weig
 
 
 def keep_known_languages(documents: DataFrame) -> DataFrame:
-    """``documents`` without those in no language, that is, null texts and texts without a letter."""
-    found = identify_languages(row_texts(documents), *fit_languages(documents))
+    """``documents`` without those in no language, that is, null texts and texts without a letter.
+
+    With nothing to learn languages from, every text with a letter stays.
+    """
+    languages, weights = fit_languages(documents)
+    if not languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(row_texts(documents), languages, weights)
     return without_rows(documents, found.where(F.col("lang_pred") == UNKNOWN))
 
 

@@ -57,6 +57,11 @@ def test_texts_in_no_language_go(spark, odd_documents, odd_texts, no_documents):
     assert language.keep_known_languages(no_documents).count() == 0
 
 
+def test_texts_with_letters_stay_without_labels(spark, odd_documents, odd_texts):
+    kept = language.keep_known_languages(odd_documents.union(documents(spark, {50: "12 34"})))
+    assert {r.doc_id for r in kept.collect()} == set(odd_texts) - {1, 2, 3}
+
+
 def test_backpropagation_matches_finite_differences():
     rng = np.random.default_rng(1)
     texts, labels = pa.array(["abcab", "bca"]), np.array([0, 1])
