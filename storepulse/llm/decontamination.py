@@ -1,7 +1,7 @@
 """Finding benchmark items inside documents with SimHash windows.
 
-A document is read through windows of as many words as an item has. Windows
-get a 64-bit SimHash fingerprint of their word shingles. The items' fingerprints
+A document is read through windows of as many words as an item has; a document
+with fewer words is one window. Windows get a 64-bit SimHash fingerprint of their word shingles. The items' fingerprints
 are indexed by blocks of bits: two fingerprints that differ in at most
 ``RADIUS`` bits differ in at most ``RADIUS // BLOCKS`` bits in one block at
 least, so looking up each block's near values misses none of them. Candidates
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm.rows import row_texts, without_rows
-from storepulse.llm.words import run_hashes, slices, split_words
+from storepulse.llm.words import Words, run_hashes, slices, split_words
 from storepulse.sources import tables
 
 SHINGLE = 5
@@ -94,26 +94,32 @@ class ItemIndex:
         self.maybe = np.zeros(1 << _HASH_BITS, bool)
         self.maybe[self.known >> np.uint64(64 - _HASH_BITS)] = True
 
-    def find(self, hashes: np.ndarray, owner: np.ndarray, similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
+    def find(self, words: Words, similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
         """``(text, item, first word, words, similarity)`` of the windows that match an item."""
-        shingles = run_hashes(hashes, self.shingle)
+        shingles = run_hashes(words.hashes, self.shingle)
         hits = np.flatnonzero(self.maybe[shingles >> np.uint64(64 - _HASH_BITS)])
         hits = hits[np.isin(shingles[hits], self.known)]
         if not len(hits):
             return
+        owner = words.owner()
+        texts = np.unique(owner[hits])
+        first, length = words.first[texts], words.counts()[texts] - self.shingle + 1
+        known = np.searchsorted(hits, first + length) - np.searchsorted(hits, first)
         for size, (ids, items, index) in self.by_size.items():
             # Windows start up to ``size`` shingles before a hit; count the hits in each.
             starts = np.unique((hits[:, None] - np.arange(size)).reshape(-1))
-            starts = starts[(starts >= 0) & (starts + size + self.shingle - 1 <= len(hashes))]
+            starts = starts[(starts >= 0) & (starts + size + self.shingle - 1 <= len(owner))]
             enough = np.searchsorted(hits, starts + size) - np.searchsorted(hits, starts) >= similarity * size - 1e-9
             starts = starts[enough & (owner[starts] == owner[starts + size + self.shingle - 2])]
-            for at in range(0, len(starts), 10_000):
-                part = starts[at:at + 10_000]
-                windows = shingles[part[:, None] + np.arange(size)]
-                for window, item in zip(*index.near(fingerprints(windows))):
-                    alike = weighted_similarity(windows[window], items[item])
-                    if alike >= similarity - 1e-9:
-                        yield int(owner[part[window]]), ids[item], int(part[window]), size + self.shingle - 1, alike
+            short = (length < size) & (known >= similarity * size - 1e-9)
+            for count, begin in [(size, starts), *((n, first[short & (length == n)]) for n in np.unique(length[short]).tolist())]:
+                for at in range(0, len(begin), 10_000):
+                    part = begin[at:at + 10_000]
+                    windows = shingles[part[:, None] + np.arange(count)]
+                    for window, item in zip(*index.near(fingerprints(windows))):
+                        alike = weighted_similarity(windows[window], items[item])
+                        if alike >= similarity - 1e-9:
+                            yield int(owner[part[window]]), ids[item], int(part[window]), count + self.shingle - 1, alike
 
 
 def find_items(documents: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -140,9 +146,9 @@ def _finder(indexes: list[ItemIndex], similarity: float):
         for batch in batches:
             for part in slices(batch):
                 words = split_words(pc.utf8_lower(part.column("text")))
-                owner, best = words.owner(), {}
+                best = {}
                 for index in indexes:
-                    for text, item, start, size, alike in index.find(words.hashes, owner, similarity):
+                    for text, item, start, size, alike in index.find(words, similarity):
                         if alike > best.get((text, item), (0,))[0]:
                             best[text, item] = (alike, start - int(words.first[text]), size)
                 if best:

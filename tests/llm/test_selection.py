@@ -70,6 +70,14 @@ def test_benchmark_items_are_found(spark, odd_documents, odd_texts, no_documents
     assert decontamination.decontaminate(no_documents, items).count() == 0
 
 
+def test_items_that_lack_their_last_words_are_found(spark):
+    item = sentence(70, 30)
+    texts = {n: " ".join(item.split()[:n]) for n in (3, 20, 24, 26, 28, 29)}
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: tuple(r)[1:] for r in decontamination.find_items(documents(spark, texts), items).collect()}
+    assert found == {n: (1, 0, n, (n - 4) / 26) for n in (26, 28, 29)}
+
+
 def test_hamming_index_misses_nothing_within_its_radius():
     rng = np.random.default_rng(2)
     prints = rng.integers(0, 1 << 63, 50, dtype=np.uint64)
