@@ -17,8 +17,9 @@ With 5 rows and 25 bands, a pair at the threshold of 0.85 misses every bucket
 with probability below one in a million.
 
 Edge cases: a text of one to four words is one shingle; a text without words, or
-null, is linked with nothing. Rows without an id are never dropped. Of rows that
-repeat both id and text, removal keeps one.
+null, is linked with nothing. Removal tells rows apart by id and text, so ids may
+be null or used twice; of rows that repeat both it keeps one, except rows with
+neither an id nor words, which all stay.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm.components import connected_components
+from storepulse.llm.rows import row_name, row_texts, without_rows
 from storepulse.llm.words import Words, mix, run_hashes, slices, split_words
 from storepulse.session import materialize
 from storepulse.sources import tables
@@ -207,15 +209,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each group of near-duplicates."""
-    extra = near_duplicates(documents).where("not kept").select("doc_id")
-    kept = documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
-    repeated = materialize(documents.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
-                           .where("n > 1").select("doc_id"), "repeated-ids")
+    """``documents`` with one row of each group of near-duplicates, the one with the smallest id."""
+    groups = near_duplicates(row_texts(documents)).select(F.col("doc_id").alias("row"), "n_shingles", "component_id").distinct()
+    ids = documents.groupBy(row_name().alias("row")).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n"))
+    rows = materialize(ids.join(groups, "row"), "named-rows")
+    first = (rows.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "row")).alias("first"))
+             .select("first.row"))
+    kept = without_rows(documents, rows.join(first, "row", "left_anti").select(F.col("row").alias("doc_id")))
+    repeated = materialize(rows.join(first, "row", "left_semi").where("n > 1 and (id is not null or n_shingles > 0)")
+                           .select(F.col("row").alias("doc_id")), "repeated-rows")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*documents.columns)
+    once = (documents.withColumn("__row", row_name()).join(repeated.toDF("__row"), "__row", "left_semi")
+            .dropDuplicates(["__row"]).select(*documents.columns))
+    return without_rows(kept, repeated).unionByName(once)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

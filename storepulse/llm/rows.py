@@ -6,16 +6,21 @@ named by a hash of id and text; rows equal in both go or stay together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_name() -> Column:
+    """A hash of a row's id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def row_texts(documents: DataFrame) -> DataFrame:
     """The texts of ``documents`` with each row's name as ``doc_id``."""
-    return documents.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    return documents.select(row_name().alias("doc_id"), "text")
 
 
 def without_rows(documents: DataFrame, names: DataFrame) -> DataFrame:
     """``documents`` without the rows whose names are in the ``doc_id`` of ``names``."""
     gone = names.select(F.col("doc_id").alias("__row")).distinct()
-    return documents.withColumn("__row", F.xxhash64("doc_id", "text")).join(gone, "__row", "left_anti").select(*documents.columns)
+    return documents.withColumn("__row", row_name()).join(gone, "__row", "left_anti").select(*documents.columns)

@@ -65,6 +65,15 @@ def test_removal_keeps_columns_and_repeated_rows(spark, odd_documents, no_docume
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, kept.collect()), key=repr)
 
 
+def test_removal_keeps_one_row_of_each_group_for_any_ids(spark):
+    copied, alone = sentence(20, 60), sentence(21, 60)
+    rows = [(1, copied), (2, copied + " more"), (2, alone), (None, copied), (None, copied), (None, sentence(22, 60)), (None, sentence(22, 60).upper()),
+            (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, (r.text or "").lower()) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=repr) == sorted([(1, copied), (2, alone), (None, sentence(22, 60)), (None, ""), (None, "")], key=repr)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     found = dict(connected_components(edges).collect())
