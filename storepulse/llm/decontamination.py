@@ -13,7 +13,7 @@ item; others are passed over before they are fingerprinted, which loses no
 match and leaves little to do in clean texts.
 
 Items are read to the driver in parts of at most ``ITEMS_AT_ONCE``; every part
-takes one pass over the documents.
+takes one pass over the documents, whose matches are saved before the next is read.
 
 Edge cases: items and documents without words match nothing; an item of fewer
 than five words is one shingle and must occur as it is; capital and small letters are the same.
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.rows import row_texts, without_rows
 from storepulse.llm.words import Words, run_hashes, slices, split_words
+from storepulse.session import materialize
 from storepulse.sources import tables
 
 SHINGLE = 5
@@ -129,15 +131,14 @@ def find_items(documents: DataFrame, items: DataFrame, similarity: float = SIMIL
     """
     kind = dict(documents.dtypes)["doc_id"]
     schema = f"doc_id {kind}, item_id long, first_word long, n_words long, similarity double"
-    rows = [(r.item_id, r.text) for r in items.where("item_id is not null").select("item_id", "text").toLocalIterator()]
-    passes = []
-    for at in range(0, max(1, len(rows)), ITEMS_AT_ONCE):
-        part = rows[at:at + ITEMS_AT_ONCE]
+    rows = items.where("item_id is not null").select("item_id", "text").toLocalIterator()
+    passes = [documents.sparkSession.createDataFrame([], schema)]
+    while part := list(islice(rows, ITEMS_AT_ONCE)):
         words = split_words(pc.utf8_lower(pa.array([text for _, text in part], pa.string())))
         found = [(i, words.hashes[a:b]) for (i, _), a, b in zip(part, words.first, words.first[1:]) if b > a]
         groups = {min(SHINGLE, len(w)) for _, w in found}
         indexes = [ItemIndex(*map(list, zip(*((i, w) for i, w in found if min(SHINGLE, len(w)) == k))), k) for k in sorted(groups)]
-        passes.append(documents.select("doc_id", "text").mapInArrow(_finder(indexes, similarity), schema))
+        passes.append(materialize(documents.select("doc_id", "text").mapInArrow(_finder(indexes, similarity), schema), "item-matches"))
     return reduce(DataFrame.unionByName, passes)
 
 

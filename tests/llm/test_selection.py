@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import math
+import weakref
 
 import numpy as np
 import pytest
@@ -78,6 +80,24 @@ def test_items_that_lack_their_last_words_are_found(spark):
     assert found == {n: (1, 0, n, (n - 4) / 26) for n in (26, 28, 29)}
 
 
+def test_items_are_held_one_part_at_a_time(spark, monkeypatch):
+    alive, most, finder = weakref.WeakSet(), [], decontamination._finder
+
+    def counted(indexes, similarity):
+        gc.collect()
+        alive.update(indexes)
+        most.append(len(alive))
+        return finder(indexes, similarity)
+
+    monkeypatch.setattr(decontamination, "_finder", counted)
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 1)
+    texts = {i: sentence(i, 30) for i in range(5)}
+    items = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+    found = decontamination.find_items(documents(spark, texts), items)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in texts}
+    assert len(most) == 5 and max(most) <= 2
+
+
 def test_hamming_index_misses_nothing_within_its_radius():
     rng = np.random.default_rng(2)
     prints = rng.integers(0, 1 << 63, 50, dtype=np.uint64)
