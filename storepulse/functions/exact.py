@@ -26,6 +26,8 @@ SCALE = 6
 _UNSCALED = "decimal(38,0)"
 # Below this bound, 2 * |a| + b of two such integers fits in a 64-bit long.
 _LONG_SAFE = 10 ** 18
+# Larger values are not summed exactly; a hundred million of this size still fit in 38 digits.
+_LARGEST_UNITS = 1e30
 
 
 def _col(c) -> Column:
@@ -35,10 +37,11 @@ def _col(c) -> Column:
 def scaled(c, places: int = SCALE) -> Column:
     """``c`` as an exact integer count of ``10^-places`` units.
 
-    Null, NaN and values too large for a decimal of 38 digits give null.
+    Null, NaN and values of ``10^30`` units and more give null; ``oversized_sum`` adds those up.
     """
     units = F.rint(_col(c).cast("double") * float(10 ** places))
-    return F.when(F.abs(units) < float(_LONG_SAFE), units.try_cast("long").cast(_UNSCALED)).otherwise(units.try_cast(_UNSCALED))
+    return (F.when(F.abs(units) < float(_LONG_SAFE), units.try_cast("long").cast(_UNSCALED))
+            .when(F.abs(units) < _LARGEST_UNITS, units.try_cast(_UNSCALED)))
 
 
 def unscaled_sum(c, places: int = SCALE) -> Column:
@@ -46,15 +49,30 @@ def unscaled_sum(c, places: int = SCALE) -> Column:
     return F.sum(scaled(c, places))
 
 
+def oversized_sum(c, places: int = SCALE) -> Column:
+    """Plain sum of the values that ``scaled`` has no room for, infinities among them; null if there are none."""
+    value = _col(c).cast("double")
+    return F.sum(F.when(~F.isnan(value) & (F.abs(value) * float(10 ** places) >= _LARGEST_UNITS), value))
+
+
+def total(units: Column, oversized: Column, places: int = SCALE) -> Column:
+    """The sum that ``unscaled_sum`` and ``oversized_sum`` (or sums of them) make up together, as a double."""
+    exact = units.cast("double") / float(10 ** places)
+    return F.when(oversized.isNull(), exact).otherwise(oversized + F.coalesce(exact, F.lit(0.0)))
+
+
 def exact_sum(c, places: int = SCALE) -> Column:
-    """Sum of ``c`` computed exactly, then converted to double."""
-    return unscaled_sum(c, places).cast("double") / float(10 ** places)
+    """Sum of ``c``, exact unless it holds values too large for that, then converted to double."""
+    return total(unscaled_sum(c, places), oversized_sum(c, places), places)
 
 
 def exact_mean(c, places: int = SCALE) -> Column:
-    """Mean of the non-null values of ``c``, exact up to the final division."""
-    return F.try_divide(unscaled_sum(c, places).cast("double"),
-                        F.count(scaled(c, places)).cast("double") * float(10 ** places))
+    """Mean of the values of ``c`` that are neither null nor NaN, exact up to the final division."""
+    value = _col(c)
+    oversized = oversized_sum(value, places)
+    number = F.count(F.when(~F.isnan(value.cast("double")), value)).cast("double")
+    return (F.when(oversized.isNull(), F.try_divide(unscaled_sum(value, places).cast("double"), number * float(10 ** places)))
+            .otherwise(exact_sum(value, places) / number))
 
 
 def round_half_up_ratio(numerator: Column, denominator: Column, places: int) -> Column:
@@ -95,6 +113,13 @@ def rounded_sum(c, places: int, scale: int = SCALE) -> Column:
                                places)
 
 
+def whole_sum_half_even(c, scale: int = SCALE) -> Column:
+    """Sum of ``c`` rounded to a whole number, a tie going to the even one, exactly."""
+    away = rounded_sum(c, 0, scale)
+    tie = F.pmod(unscaled_sum(c, scale), F.lit(10 ** scale)) * 2 == 10 ** scale
+    return F.when(tie & (F.pmod(away, F.lit(2.0)) == 1), away - F.signum(away)).otherwise(away)
+
+
 def round_half_up(c, places: int, scale: int = SCALE) -> Column:
     """A single value rounded half away from zero to ``places`` places."""
     return round_half_up_ratio(scaled(c, scale),

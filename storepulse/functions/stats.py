@@ -2,7 +2,9 @@
 
 Spark's ``corr`` divides by zero on a constant column and raises under ANSI
 mode. Pearson correlation is built from the regression sums instead, and a
-zero or missing denominator gives null.
+zero or missing denominator gives null. Merging the moments of several tasks can
+leave a constant column a tiny variance, so whether a column varies is decided by
+its smallest and largest value.
 """
 
 from __future__ import annotations
@@ -15,10 +17,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _varies(value: Column) -> Column:
+    return F.min(value) < F.max(value)
+
+
 def safe_corr(x, y) -> Column:
     """Pearson correlation over rows where both are non-null; null if undefined."""
     x, y = _col(x), _col(y)
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    defined = _varies(F.when(y.isNotNull(), x)) & _varies(F.when(x.isNotNull(), y))
+    return F.when(defined, F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
 
 
 def population_covariance(x, y) -> Column:
@@ -33,4 +40,4 @@ def correlation_from_moments(x, y) -> Column:
     of its own column, so the two differ when one side has gaps.
     """
     x, y = _col(x), _col(y)
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(_varies(x) & _varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

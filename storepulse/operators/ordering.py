@@ -16,6 +16,8 @@ lost executors and is computed once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,6 +104,25 @@ def number_rows(df: DataFrame, order: Sequence, name: str = "position",
             .drop(_TIE, _PART, _LOCAL, _START))
 
 
+def with_next(df: DataFrame, groups: Sequence[str], order: str, name: str,
+              block_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Add ``name``, the value of ``order`` in the next row of the same group; null in a group's last row.
+
+    Groups of at most ``block_rows`` rows are windows. If there are larger ones,
+    their rows are numbered across tasks, and each is joined with its successor.
+    """
+    in_group = F.lead(order).over(Window.partitionBy(*groups).orderBy(F.col(order).asc_nulls_first()))
+    keys = {g: f"__large_{i}" for i, g in enumerate(groups)}
+    large = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > block_rows).drop("__n").withColumnsRenamed(keys)
+    if large.isEmpty():
+        return df.withColumn(name, in_group)
+    of_large = reduce(and_, (F.col(g).eqNullSafe(F.col(k)) for g, k in keys.items()))
+    numbered = number_rows(df.join(large, of_large, "left_semi"), [*groups, F.col(order).asc_nulls_first()], "__at")
+    later = numbered.select((F.col("__at") - 1).alias("__before"), F.col(order).alias(name), *(F.col(g).alias(k) for g, k in keys.items()))
+    followed = numbered.join(later, (F.col("__at") == F.col("__before")) & of_large, "left").select(*df.columns, name)
+    return df.join(large, of_large, "left_anti").withColumn(name, in_group).unionByName(followed)
+
+
 def number_within(df: DataFrame, groups: Sequence[str], order: Sequence,
                   name: str = "rank") -> DataFrame:
     """Add ``name``, the 1-based position of each row within its group in ``order``.

@@ -202,11 +202,15 @@ def store_sales_trends(df: DataFrame, moving_rows: int = 4,
 
 
 def month_sales_ranking(df: DataFrame, holiday_flag: int | None = None) -> DataFrame:
-    """Total sales per calendar month, pooling years, rounded to a whole number, highest first."""
+    """Total sales per calendar month, pooling years, rounded to a whole number, highest first.
+
+    A total halfway between two whole numbers goes to the even one; in the ranking of
+    one holiday flag it goes away from zero.
+    """
+    total = exact.whole_sum_half_even("weekly_sales")
     if holiday_flag is not None:
-        df = df.where(F.col("holiday_flag") == holiday_flag)
-    out = (df.groupBy(cal.month_of("date").alias("month"))
-           .agg(exact.rounded_sum("weekly_sales", 0).cast("long").alias("sum_weekly_sales")))
+        df, total = df.where(F.col("holiday_flag") == holiday_flag), exact.rounded_sum("weekly_sales", 0)
+    out = df.groupBy(cal.month_of("date").alias("month")).agg(total.cast("long").alias("sum_weekly_sales"))
     return out.orderBy(desc("sum_weekly_sales"), asc("month"))
 
 

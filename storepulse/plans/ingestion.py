@@ -14,14 +14,16 @@ re-parse. The copy is removed once the tables are written.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions import exact, text
-from storepulse.operators import feed, features, versions
-from storepulse.schemas import CLEANING_PLACES, FEED_ROW, PANEL_COLUMNS
+from storepulse.operators import feed, features, upsert, versions
+from storepulse.schemas import CLEANING_PLACES, FEATURES, FEED_ROW, PANEL_COLUMNS
 from storepulse.session import materialize, temporary_copies
 from storepulse.sources import catalog, tables
 
@@ -91,6 +93,58 @@ def feed_to_feature_tables(spark: SparkSession, tables_dir: str, prefix: str = "
     return spark.table(f"{prefix}_features")
 
 
+def _dated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows loaded for the raw table with their date parsed, and as written in ``date_text``."""
+    rows = feed.loaded_rows(_classified(spark, tables_dir)).where(F.col("target_table") == RAW_TARGET).drop("target_table")
+    return rows.withColumnRenamed("date", "date_text").withColumn("date", text.parse_day_first_date("date_text"))
+
+
+def _with_arrival(dated: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with a store and a date, with the time at which their file arrived."""
+    arrivals = tables.feed_files(spark, tables_dir).groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
+    return dated.where("store is not null and date is not null").drop("date_text").join(arrivals, "file_path")
+
+
+def delivered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every store-week that the listed exports deliver, with its arrival time."""
+    return _with_arrival(_dated_rows(spark, tables_dir), spark, tables_dir)
+
+
+def sales_as_known(spark: SparkSession, tables_dir: str, table: str = "sales_versions") -> DataFrame:
+    """Keep every version of each store's week in ``table`` with the time it was valid, and return them.
+
+    ``panel_as_known`` reads the panel as of any moment from that table.
+    """
+    with temporary_copies(spark):
+        catalog.table_replace(versions.known_versions(delivered_rows(spark, tables_dir)), table)
+    return spark.table(table).select("store", "date", "known_from", "known_until", *PANEL_COLUMNS[2:], "file_path", "line_no")
+
+
+def panel_as_known(spark: SparkSession, moments: Sequence[dt.datetime], table: str = "sales_versions") -> DataFrame:
+    """The panel as it was known at each of ``moments``, so that a report of that time can be repeated."""
+    return versions.as_known_at(spark.table(table), moments).select("as_of", *PANEL_COLUMNS)
+
+
+def feature_upsert(spark: SparkSession, tables_dir: str, table: str = "live_features", batches: int = 4) -> DataFrame:
+    """Build the feature table from all listed exports, applied in ``batches`` in order of arrival.
+
+    The table keeps the newest version of each store-week. Each batch rewrites only the
+    months it changes, as ``<table>_log`` tells; later exports are applied the same way
+    with ``operators.upsert.apply_exports``.
+    """
+    upsert.create_feature_table(spark, table)
+    with temporary_copies(spark):
+        delivered = materialize(delivered_rows(spark, tables_dir).withColumn("arrived_at", F.col("arrived_at").cast("timestamp")), "delivered")
+        ends = delivered.agg(F.percentile_approx(F.unix_micros("arrived_at"), [i / batches for i in range(1, batches + 1)])).first()[0] or []
+        start = None
+        for number, end in enumerate(sorted(set(ends)), 1):
+            arrival = F.unix_micros("arrived_at")
+            part = delivered.where(arrival <= end if start is None else (arrival > start) & (arrival <= end))
+            upsert.apply_exports(part, table, str(number))
+            start = end
+    return spark.table(table).select(*FEATURES.fieldNames())
+
+
 def merge_sales_feed(spark: SparkSession, tables_dir: str, table: str = "current_sales") -> DataFrame:
     """Keep one current row per store and week of all listed exports: the latest arrival wins.
 
@@ -98,13 +152,11 @@ def merge_sales_feed(spark: SparkSession, tables_dir: str, table: str = "current
     ``<table>_set_aside`` rows without a usable store or date, with the date as written.
     All three are replaced, so merging the same files again changes nothing.
     """
-    arrivals = tables.feed_files(spark, tables_dir).groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
     with temporary_copies(spark):
-        rows = feed.loaded_rows(_classified(spark, tables_dir)).where(F.col("target_table") == RAW_TARGET).drop("target_table")
-        dated = rows.withColumnRenamed("date", "date_text").withColumn("date", text.parse_day_first_date("date_text"))
+        dated = _dated_rows(spark, tables_dir)
         usable = F.col("store").isNotNull() & F.col("date").isNotNull()
         catalog.table_replace(dated.where(~usable).drop("date").withColumnRenamed("date_text", "date"), f"{table}_set_aside")
-        delivered = dated.where(usable).drop("date_text").join(arrivals, "file_path")
+        delivered = _with_arrival(dated, spark, tables_dir)
         catalog.table_replace(versions.current_versions(delivered), table)
         catalog.table_replace(versions.replaced_versions(delivered, spark.table(table)), f"{table}_history")
     return spark.table(table).select(*PANEL_COLUMNS, "file_path", "line_no", "version_count")
@@ -203,16 +255,41 @@ SELECT *, CAST(month(date) AS INTEGER) AS month, CAST(quarter(date) AS INTEGER)
 FROM cleaned
 """
 
-MERGE_SALES_FEED_SQL = FEED_CLASSIFICATION_SQL + """, versions AS (
+FEED_VERSIONS_SQL = FEED_CLASSIFICATION_SQL + """, versions AS (
   SELECT c.* REPLACE (CASE WHEN regexp_full_match(trim(date), '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
                            THEN try_strptime(trim(date), '%d-%m-%Y')::DATE END AS date), a.arrived_at
   FROM classified c JOIN (SELECT file_path, max(arrived_at) AS arrived_at FROM feed_files GROUP BY file_path) a
     ON c.file_path = a.file_path
   WHERE outcome = 'loaded' AND target_table = 'weekly_sales_raw'
-)
+)"""
+
+MERGE_SALES_FEED_SQL = FEED_VERSIONS_SQL + """
 SELECT store, date, weekly_sales, holiday_flag, temperature, fuel_price, cpi, unemployment, file_path, line_no,
   COUNT(*) OVER (PARTITION BY store, date) AS version_count
 FROM versions WHERE store IS NOT NULL AND date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY store, date
   ORDER BY arrived_at DESC NULLS LAST, file_path DESC, line_no DESC) = 1
 """
+
+SALES_AS_KNOWN_SQL = FEED_VERSIONS_SQL + """, arrivals AS (
+  FROM versions WHERE store IS NOT NULL AND date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY store, date, arrived_at ORDER BY file_path DESC, line_no DESC) = 1
+)
+SELECT store, date, arrived_at AS known_from, lead(arrived_at) OVER (PARTITION BY store, date ORDER BY arrived_at) AS known_until,
+  weekly_sales, holiday_flag, temperature, fuel_price, cpi, unemployment, file_path, line_no
+FROM arrivals
+"""
+
+FEATURE_UPSERT_SQL = FEED_VERSIONS_SQL + """, newest AS (
+  FROM versions WHERE store IS NOT NULL AND date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY store, date ORDER BY arrived_at DESC, file_path DESC, line_no DESC) = 1
+), cleaned AS (
+  SELECT store, date, round_even(weekly_sales * 100, 0) / 100 + 0.0 AS weekly_sales, holiday_flag,
+    round_even(temperature, 0) + 0.0 AS temperature, round_even(fuel_price * 100, 0) / 100 + 0.0 AS fuel_price,
+    round_even(cpi * 1000, 0) / 1000 + 0.0 AS cpi, round_even(unemployment * 1000, 0) / 1000 + 0.0 AS unemployment
+  FROM newest
+)
+SELECT *, CAST(month(date) AS INTEGER) AS month, CAST(quarter(date) AS INTEGER) AS quarter,
+  CASE WHEN temperature < 59 THEN 'cold' WHEN temperature <= 80 THEN 'warm' WHEN temperature > 80 THEN 'hot' END AS temp_category
+FROM cleaned
+"""

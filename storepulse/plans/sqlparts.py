@@ -38,7 +38,8 @@ def rounded_sum(x: str, places: int) -> str:
 
 
 def corr(x: str, y: str) -> str:
-    return (f"(CASE WHEN regr_sxx({y}, {x}) * regr_syy({y}, {x}) > 0 THEN "
+    both = f"FILTER ({x} IS NOT NULL AND {y} IS NOT NULL)"
+    return (f"(CASE WHEN min({x}) {both} < max({x}) {both} AND min({y}) {both} < max({y}) {both} THEN "
             f"regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END)")
 
 

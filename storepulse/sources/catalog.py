@@ -9,7 +9,7 @@ split on the store number so executors fetch ranges in parallel.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -49,6 +49,18 @@ def table_append(df: DataFrame, table: str) -> None:
     df.select(*df.sparkSession.table(table).columns).write.insertInto(table)
 
 
+def replace_parts(df: DataFrame, table: str, parts: Sequence[str]) -> None:
+    """Replace those parts of a partitioned table that ``df`` has rows for; the others' files stay as they are.
+
+    Large parts are written by several tasks.
+    """
+    spark = df.sparkSession
+    (df.select(*spark.table(table).columns).hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(table_location(spark, table)))
+    spark.sql(f"MSCK REPAIR TABLE `{table}`")
+    spark.catalog.refreshTable(table)
+
+
 def table_scan(spark: SparkSession, table: str, jdbc_url: str | None = None,
                jdbc_properties: Mapping[str, str] | None = None,
                partition_column: str = "store", bounds: tuple[int, int] | None = None,

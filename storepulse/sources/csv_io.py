@@ -8,8 +8,9 @@ the requested schema. Without a schema, Spark infers types.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import csv
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,27 +18,22 @@ from pyspark.sql import types as T
 
 from storepulse.functions import text
 
-HEADER_READERS = 16
-
-
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Files at ``path`` by their header; only the first line of each is read."""
-    files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
-    found: dict[tuple[str, ...], list[str]] = {}
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        headers = pool.map(lambda f: tuple(spark.read.option("header", True).csv(f).columns), files)
-        for header, file in zip(headers, files):
-            if header:
-                found.setdefault(header, []).append(file)
-    return found
+    """Files at ``path`` by their header, the first line that isn't blank, found for all files in one job."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start",
+                                             F.monotonically_increasing_id().alias("place"))
+    first = F.min_by(F.rtrim("value", F.lit("\r")), "place")
+    headers = (lines.where((F.col("file_block_start") == 0) & (F.trim("value") != ""))
+               .groupBy("file_path").agg(first.alias("header")).groupBy("header").agg(F.collect_list("file_path").alias("files")))
+    return {tuple(next(csv.reader([row.header]))): [unquote(file) for file in row.files] for row in headers.collect()}
 
 
-def _bind(texts: DataFrame, schema: T.StructType, strict: bool) -> DataFrame:
-    """Text columns matched with ``schema`` by name, cleaned and cast."""
-    by_lower = {c.lower(): c for c in texts.columns}
+def _bind(texts: DataFrame, header: tuple[str, ...], schema: T.StructType, strict: bool) -> DataFrame:
+    """Text columns matched with ``schema`` by their names in ``header``, cleaned and cast."""
+    by_lower = {name.strip().lower(): column for name, column in zip(header, texts.columns)}
     missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
     if missing:
-        raise ValueError(f"CSV header lacks columns {missing}; found {texts.columns}")
+        raise ValueError(f"CSV header lacks columns {missing}; found {list(header)}")
     cols = []
     for f in schema.fields:
         value = text.clean_field(F.col(f"`{by_lower[f.name.lower()]}`"))
@@ -66,8 +62,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     # Spark names columns by one file and reads the others by position, so files are read by header.
     parts = []
     for header, files in _files_by_header(spark, path).items():
-        names = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        parts.append(_bind(reader.schema(names).csv(files), schema, strict))
+        places = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(header))])
+        parts.append(_bind(reader.schema(places).csv(files), header, schema, strict))
     if not parts:
         raise ValueError(f"no CSV header found at {path}")
     return reduce(DataFrame.union, parts)

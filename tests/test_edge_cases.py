@@ -30,7 +30,7 @@ def test_temperature_bands_follow_the_rounded_value(spark):
     assert [r.b for r in bands] == ["cold", "warm", "warm", "hot", None]
 
 
-def test_whole_number_totals_round_half_away_from_zero(spark):
+def test_whole_number_totals_round_ties_to_even(spark):
     df = panel(spark, [{"date": d("2010-01-08"), "weekly_sales": 2.5},
                        {"date": d("2010-02-05"), "weekly_sales": 2.7},
                        {"date": d("2010-03-05"), "weekly_sales": 3.5},
@@ -38,7 +38,7 @@ def test_whole_number_totals_round_half_away_from_zero(spark):
                        {"date": d("2010-05-07"), "weekly_sales": -2.5},
                        {"date": d("2010-06-04"), "weekly_sales": None}])
     got = {r.month: r.sum_weekly_sales for r in trends.month_sales_ranking(df).collect()}
-    assert got == {1: 3, 2: 3, 3: 4, 4: 3000000000, 5: -3, 6: None}
+    assert got == {1: 2, 2: 3, 3: 4, 4: 3000000000, 5: -2, 6: None}
 
 
 def test_rounded_means_break_ties_away_from_zero(spark):
