@@ -12,6 +12,7 @@ import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse.session import warehouse_dir
@@ -61,6 +62,19 @@ def replace_parts(df: DataFrame, table: str, parts: Sequence[str]) -> None:
     spark.catalog.refreshTable(table)
 
 
+def write_part(df: DataFrame, table: str, part: str, name: str) -> None:
+    """Add ``df`` to a partitioned table as the part ``name``, in place of what an earlier attempt wrote there.
+
+    ``table`` is created if there is none.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        table_replace(df.limit(0).withColumn(part, F.lit(name)), table, partition_by=[part])
+    df.write.mode("overwrite").parquet(os.path.join(table_location(spark, table), f"{part}={name}"))
+    spark.sql(f"ALTER TABLE `{table}` ADD IF NOT EXISTS PARTITION ({part} = '{name}')")
+    spark.catalog.refreshTable(table)
+
+
 def table_scan(spark: SparkSession, table: str, jdbc_url: str | None = None,
                jdbc_properties: Mapping[str, str] | None = None,
                partition_column: str = "store", bounds: tuple[int, int] | None = None,
