@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from storepulse.plans import analyses, dashboard, ingestion, models, preparation, profiles
+from storepulse.plans import analyses, dashboard, ingestion, models, patterns, preparation, profiles
 
-MODULES = (analyses, profiles, preparation, ingestion, dashboard, models)
+MODULES = (analyses, profiles, preparation, ingestion, dashboard, models, patterns)
 
 
 def jobs() -> dict:

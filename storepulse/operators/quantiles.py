@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from storepulse.operators.ordering import BROADCAST_ROW_LIMIT, number_within
 from storepulse.session import materialize, temporary_copies
 
 _VALUE = "__q_value"
@@ -96,3 +97,23 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
         low, high = at(lo), at(hi)
         out.append(low if lo == hi else (hi - position) * low + (position - lo) * high)
     return out
+
+
+def group_medians(df: DataFrame, group: str, value: str, name: str, block_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``group, name``: the exact median of ``value`` in each group, the mean of the two middle values if there are two.
+
+    Spark's ``percentile`` gathers a group's values, which is fine for groups of at most
+    ``block_rows`` rows. Larger ones are ranked across tasks, and only their middle rows are read.
+    """
+    rows = df.select(group, value).where(F.col(value).isNotNull())
+    sizes = rows.groupBy(F.col(group).alias("__large")).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > block_rows)
+    median = F.percentile(value, F.lit(0.5)).alias(name)
+    if sizes.isEmpty():
+        return rows.groupBy(group).agg(median)
+    is_large = F.col(group).eqNullSafe(F.col("__large"))
+    ranked = number_within(rows.join(sizes, is_large, "left_semi"), [group], [value], "__rank").join(sizes, is_large)
+    middle = (F.col("__rank") * 2 >= F.col("__n")) & (F.col("__rank") * 2 <= F.col("__n") + 2)
+    return (rows.join(sizes, is_large, "left_anti").groupBy(group).agg(median)
+            .union(ranked.where(middle).groupBy(group).agg(
+                F.when(F.max("__n") % 2 == 0, (F.min(value) + F.max(value)) / 2)
+                .otherwise(F.max(F.when(F.col("__rank") * 2 == F.col("__n") + 1, F.col(value)))).alias(name))))
