@@ -38,7 +38,7 @@ def store_segments(df: DataFrame, segments: int = SEGMENTS, starts: int = STARTS
     best = None
     try:
         for seed in range(starts if not points.isEmpty() else 0):
-            model = KMeans(k=segments, seed=seed, tol=1e-6, maxIter=200).fit(points)
+            model = KMeans(k=segments, seed=seed, tol=1e-4, maxIter=200).fit(points)
             rank = (-sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost)
             if best is None or rank < best[0]:
                 best = (rank, model)
