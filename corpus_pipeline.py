@@ -16,7 +16,7 @@ from storepulse.sources import tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter."""
+    """Name the language of documents that lack it; drop those in no language: null texts and texts without a letter."""
     return language.keep_known_languages(docs)
 
 

@@ -15,7 +15,7 @@ match and leaves little to do in clean texts.
 Items are read to the driver in parts of at most ``ITEMS_AT_ONCE``; every part
 takes one pass over the documents, whose matches are saved before the next is read.
 
-Edge cases: items and documents without words match nothing; an item of fewer
+Edge cases: an item without an id is found like any other, with a null id; items and documents without words match nothing; an item of fewer
 than five words is one shingle and must occur as it is; capital and small letters are the same.
 """
 
@@ -131,7 +131,7 @@ def find_items(documents: DataFrame, items: DataFrame, similarity: float = SIMIL
     """
     kind = dict(documents.dtypes)["doc_id"]
     schema = f"doc_id {kind}, item_id long, first_word long, n_words long, similarity double"
-    rows = items.where("item_id is not null").select("item_id", "text").toLocalIterator()
+    rows = items.select("item_id", "text").toLocalIterator()
     passes = [documents.sparkSession.createDataFrame([], schema)]
     while part := list(islice(rows, ITEMS_AT_ONCE)):
         words = split_words(pc.utf8_lower(pa.array([text for _, text in part], pa.string())))

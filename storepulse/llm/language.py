@@ -20,8 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from storepulse.llm.rows import row_texts, without_rows
 from storepulse.llm.training import Adam, fold, sample_by_class
 from storepulse.llm.words import slices, text_bytes
 from storepulse.sources import tables
@@ -170,8 +170,8 @@ def fit_languages(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     return names, train(sample.column("text").combine_chunks(), labels, len(names)) if names else {}
 
 
-def identify_languages(documents: DataFrame, languages: list[str], weights: Weights) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (the language's probability) for every whole text."""
+def _add_languages(documents: DataFrame, languages: list[str], weights: Weights) -> DataFrame:
+    """``documents`` with ``lang_pred`` and ``score`` behind their own columns, for every whole text."""
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*languages, UNKNOWN], object)
@@ -184,23 +184,32 @@ def identify_languages(documents: DataFrame, languages: list[str], weights: Weig
                     letters = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
                     best = np.where(letters, chances.argmax(1), best)
                     score = np.where(letters, chances.max(1), 0.0)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)],
-                                                 ["doc_id", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names[best], pa.string()), pa.array(score)],
+                                                 [*part.schema.names, "lang_pred", "score"])
+
+    return documents.mapInArrow(identify, StructType([*documents.schema.fields, StructField("lang_pred", StringType()),
+                                                      StructField("score", DoubleType())]))
 
-    kind = dict(documents.dtypes)["doc_id"]
-    return documents.select("doc_id", "text").mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double")
+
+def identify_languages(documents: DataFrame, languages: list[str], weights: Weights) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` (the language's probability) for every whole text."""
+    return _add_languages(documents.select("doc_id", "text"), languages, weights).select("doc_id", "lang_pred", "score")
 
 
 def keep_known_languages(documents: DataFrame) -> DataFrame:
-    """``documents`` without those in no language, that is, null texts and texts without a letter.
+    """``documents`` with the identified language where ``lang`` is missing, without those in no language.
 
-    With nothing to learn languages from, every text with a letter stays.
+    In no language are null texts and texts without a letter. With nothing to learn
+    languages from, every text with a letter stays as it is.
     """
     languages, weights = fit_languages(documents)
     if not languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(row_texts(documents), languages, weights)
-    return without_rows(documents, found.where(F.col("lang_pred") == UNKNOWN))
+    # Numbered names, so that no column of the documents can clash with the two new ones.
+    numbered = documents.toDF(*(name if name == "text" else f"__{i}" for i, name in enumerate(documents.columns)))
+    found = _add_languages(numbered, languages, weights).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*(F.coalesce(column, "lang_pred").alias(name) if name == "lang" else F.col(column).alias(name)
+                          for column, name in zip(numbered.columns, documents.columns)))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,8 +35,9 @@ from storepulse.session import checkpoint_dir, materialize
 from storepulse.sources import tables
 
 END = np.uint64(0xE11D0F7E87)
-START_ID = (1 << 32) - 2
-UNKNOWN_ID = (1 << 32) - 1
+START_ID = (1 << 62) - 2
+UNKNOWN_ID = (1 << 62) - 1
+LARGE = (1 << 32) - 1  # larger pair counts are kept in a list of their own
 SHARD_WORDS = 400_000
 SHARD_TOKENS = 2_000_000
 SLICE_BYTES = 4 << 20
@@ -73,11 +74,30 @@ class BigramModel:
     def vocabulary(self) -> int:
         return int(self.first_ids[-1])
 
+    def pair_keys(self, before: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shard and key of each pair; no two pairs agree in both.
+
+        The shard takes up some bits of the first word, mixed with the second so that a
+        frequent word is spread over all shards. The key has the rest, and room for both
+        words as long as the shards grow with the vocabulary.
+        """
+        low, bits = np.uint64(self.pair_bits), np.uint64(self.vocabulary.bit_length())
+        before = np.where(before == START_ID, np.uint64(self.vocabulary), before)
+        shards = (before + mix(ids)) & np.uint64((1 << self.pair_bits) - 1)
+        return shards.astype(np.int64), ((before >> low) << bits) | ids
+
+    def pair_words(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Both words of the pairs with these keys in a shard."""
+        low, bits = np.uint64(self.pair_bits), np.uint64(self.vocabulary.bit_length())
+        ids = keys & np.uint64((1 << int(bits)) - 1)
+        before = ((keys >> bits) << low) | ((np.uint64(shard) - mix(ids)) & np.uint64((1 << self.pair_bits) - 1))
+        return np.where(before == self.vocabulary, np.uint64(START_ID), before), ids
+
     def word_ids(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each known word in the vocabulary, or ``UNKNOWN_ID``."""
         unique, back = np.unique(hashes, return_inverse=True)
         ids = np.full(len(unique), UNKNOWN_ID, np.uint64)
-        for shard, part in _by_shard(unique, self.word_bits):
+        for shard, part in _by_shard(_first_bits(unique, self.word_bits)):
             if self.first_ids[shard + 1] > self.first_ids[shard]:
                 known = self.arrays.get(f"words-{shard}")
                 at = np.minimum(np.searchsorted(known, unique[part]), len(known) - 1)
@@ -88,20 +108,26 @@ class BigramModel:
         """Values of one of the words' arrays."""
         unique, back = np.unique(ids, return_inverse=True)
         values, edges = np.full(len(unique), float(unknown)), np.searchsorted(unique, self.first_ids)
-        for shard, (a, b) in enumerate(zip(edges, edges[1:])):
-            if b > a:
-                values[a:b] = self.arrays.get(f"{name}-{shard}")[(unique[a:b] - np.uint64(self.first_ids[shard])).astype(np.int64)]
+        for shard in np.flatnonzero(np.diff(edges)).tolist():
+            a, b = edges[shard:shard + 2]
+            values[a:b] = self.arrays.get(f"{name}-{shard}")[(unique[a:b] - np.uint64(self.first_ids[shard])).astype(np.int64)]
         return values[back]
 
-    def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
-        unique, back = np.unique(pairs, return_inverse=True)
-        counts = np.zeros(len(unique))
-        for shard, part in _by_shard(mix(unique), self.pair_bits):
+    def pair_counts(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """How often each word of ``ids`` came after the one of ``before``."""
+        counts = np.zeros(len(ids))
+        known_words = np.flatnonzero((ids != UNKNOWN_ID) & (before != UNKNOWN_ID))
+        shards, keys = self.pair_keys(before[known_words], ids[known_words])
+        for shard, part in _by_shard(shards, keys):
             known = self.arrays.get(f"pairs-{shard}")
             if len(known):
-                at = np.minimum(np.searchsorted(known, unique[part]), len(known) - 1)
-                counts[part] = np.where(known[at] == unique[part], self.arrays.get(f"pair_counts-{shard}")[at], 0)
-        return counts[back]
+                at = np.minimum(np.searchsorted(known, keys[part]), len(known) - 1)
+                found = np.where(known[at] == keys[part], self.arrays.get(f"pair_counts-{shard}")[at], 0)
+                if (found == LARGE).any():
+                    large = self.arrays.get(f"large_pairs-{shard}")
+                    found = np.where(found == LARGE, large[1][np.minimum(np.searchsorted(large[0], keys[part]), large.shape[1] - 1)], found)
+                counts[known_words[part]] = found
+        return counts
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """For each text: tokens, known tokens, log10 probability by add-one word counts and by the model."""
@@ -114,7 +140,7 @@ class BigramModel:
             alone = self.of_words("alone", ids, self.start[1])
             seen = np.where(before == START_ID, self.start[0], self.of_words("followed", before, 0.0))
             hand_on = np.where(before == START_ID, self.arrays.get("start")[0], self.of_words("hand_on", before, 1.0))
-            pairs = np.where((ids == UNKNOWN_ID) | (before == UNKNOWN_ID), 0.0, self.pair_counts((before << np.uint64(32)) | ids))
+            pairs = self.pair_counts(before, ids)
             less = np.where(pairs > 0, pairs - self.pair_discounts[np.clip(pairs, 1, 3).astype(int) - 1], 0.0)
             model = np.log10(less / np.maximum(seen, 1) + hand_on * alone)
         else:
@@ -130,14 +156,16 @@ def previous(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     return before
 
 
-def _by_shard(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Positions of the hashes in each shard; a shard is named by their first ``bits`` bits."""
-    shards = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
-    order = np.argsort(shards, kind="stable")
-    edges = np.searchsorted(shards[order], np.arange((1 << bits) + 1))
-    for shard, (a, b) in enumerate(zip(edges.tolist(), edges[1:].tolist())):
-        if b > a:
-            yield shard, order[a:b]
+def _first_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
+
+
+def _by_shard(shards: np.ndarray, keys: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the positions of its members, sorted by ``keys`` if there are any."""
+    order = np.argsort(shards, kind="stable") if keys is None else np.lexsort((keys, shards))
+    first = np.flatnonzero(np.append(True, np.diff(shards[order]) != 0)) if len(order) else order
+    for a, b in zip(first.tolist(), [*first[1:].tolist(), len(order)]):
+        yield int(shards[order[a]]), order[a:b]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,16 +196,21 @@ def _count_pairs(model: BigramModel):
             for part in slices(batch, limit=SLICE_BYTES):
                 hashes, first = tokens(part.column("text"))
                 ids = model.word_ids(hashes)
-                found.append((previous(ids, first) << np.uint64(32)) | ids)
+                found.append(model.pair_keys(previous(ids, first), ids))
             if found:
-                pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-                rows = [(shard, pairs[at].tobytes(), counts[at].astype(np.uint32).tobytes())
-                        for shard, at in _by_shard(mix(pairs), model.pair_bits)]
+                shards, keys = map(np.concatenate, zip(*found))
+                rows = [(shard, *_summed(keys[at])) for shard, at in _by_shard(shards, keys)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["shard", "pairs", "counts"])
 
     return count
 
 
+def _summed(keys: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted keys once each, and how often each occurs; one batch never holds 2^32 words."""
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first].tobytes(), np.diff(first, append=len(keys)).astype(np.uint32).tobytes()
+
+
 def _sums(kind: int, ids: np.ndarray, counts: np.ndarray) -> pa.Table:
     """For each id how many of its counts are 1, 2 and more, and their sum."""
     order = np.argsort(ids, kind="stable")
@@ -188,7 +221,9 @@ def _sums(kind: int, ids: np.ndarray, counts: np.ndarray) -> pa.Table:
                     ["kind", "id", "ones", "twos", "more", "total"])
 
 
-def _save_pairs(arrays: SharedArrays):
+def _save_pairs(model: BigramModel):
+    arrays = model.arrays
+
     def save(group: pa.Table) -> pa.Table:
         pairs = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("pairs")])
         counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in group.column("counts")])
@@ -198,16 +233,30 @@ def _save_pairs(arrays: SharedArrays):
         pairs, counts = pairs[first], np.add.reduceat(counts.astype(np.int64), first)
         shard = group.column("shard")[0].as_py()
         arrays.put(f"pairs-{shard}", pairs)
-        arrays.put(f"pair_counts-{shard}", counts.astype(np.uint32))
+        arrays.put(f"pair_counts-{shard}", np.minimum(counts, LARGE).astype(np.uint32))
+        if (counts >= LARGE).any():
+            arrays.put(f"large_pairs-{shard}", np.stack([pairs[counts >= LARGE], counts[counts >= LARGE].astype(np.uint64)]))
         few = counts[counts <= 4]
-        return pa.concat_tables([_sums(AFTER, pairs >> np.uint64(32), counts),
-                                 _sums(BEFORE, pairs & np.uint64((1 << 32) - 1), np.ones(len(pairs), np.int64)),
+        before, ids = model.pair_words(shard, pairs)
+        return pa.concat_tables([_sums(AFTER, before, counts),
+                                 _sums(BEFORE, ids, np.ones(len(pairs), np.int64)),
                                  _sums(SIZES, few.astype(np.uint64), np.ones(len(few), np.int64)) if len(few) else
                                  _sums(SIZES, np.ones(1, np.uint64), np.zeros(1, np.int64))])
 
     return save
 
 
+def _add_shard(first_ids: np.ndarray):
+    """Add the ``shard`` of each word ``id``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shards = np.searchsorted(first_ids, batch.column("id").to_numpy(), "right") - 1
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shards)], [*batch.schema.names, "shard"])
+
+    return add
+
+
 def _save_probabilities(model: BigramModel, alone_discounts: np.ndarray, pairs: int):
     """Write the probabilities of a shard's words; ``pairs`` is the number of different pairs."""
 
@@ -249,7 +298,7 @@ def fit_bigrams(documents: DataFrame) -> BigramModel:
     pairs = texts.mapInArrow(_count_pairs(model), "shard long, pairs binary, counts binary")
     sums = [F.sum(c).alias(c) for c in ("ones", "twos", "more", "total")]
     about = materialize(pairs.groupBy("shard").applyInArrow(
-        _save_pairs(arrays), "kind int, id long, ones long, twos long, more long, total long").groupBy("kind", "id").agg(*sums), "pair-sums")
+        _save_pairs(model), "kind int, id long, ones long, twos long, more long, total long").groupBy("kind", "id").agg(*sums), "pair-sums")
     sizes = {r.id: r.total for r in about.where(F.col("kind") == SIZES).collect()}
     model.pair_discounts = discounts([sizes.get(i, 0) for i in range(1, 5)])
     begin = about.where((F.col("kind") == AFTER) & (F.col("id") == START_ID)).first()
@@ -260,9 +309,8 @@ def fit_bigrams(documents: DataFrame) -> BigramModel:
     different = about.where(F.col("kind") == BEFORE).agg(F.sum("total")).first()[0]
     model.start = (float(begin.total), float(kinds @ alone / different / (model.vocabulary + 1)))
     arrays.put("start", np.array([np.array([begin.ones, begin.twos, begin.more]) @ model.pair_discounts / begin.total]))
-    edges = F.array(*(F.lit(int(x)) for x in first_ids[1:]))
-    of_words = (about.where((F.col("kind") != SIZES) & (F.col("id") < START_ID))
-                .withColumn("shard", F.size(F.filter(edges, lambda x: x <= F.col("id"))).cast("long")))
+    of_words = about.where((F.col("kind") != SIZES) & (F.col("id") < START_ID)).mapInArrow(
+        _add_shard(first_ids), "kind int, id long, ones long, twos long, more long, total long, shard long")
     of_words.groupBy("shard").applyInArrow(_save_probabilities(model, alone, different), "shard long").collect()
     return model
 

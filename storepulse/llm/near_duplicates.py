@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm.components import connected_components
-from storepulse.llm.rows import row_name, row_texts, without_rows
+from storepulse.llm.rows import row_name, short_name, without_rows
 from storepulse.llm.words import Words, mix, run_hashes, slices, split_words
 from storepulse.session import materialize
 from storepulse.sources import tables
@@ -209,20 +209,30 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each group of near-duplicates, the one with the smallest id."""
-    groups = near_duplicates(row_texts(documents)).select(F.col("doc_id").alias("row"), "n_shingles", "component_id").distinct()
-    ids = documents.groupBy(row_name().alias("row")).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n"))
-    rows = materialize(ids.join(groups, "row"), "named-rows")
+    """``documents`` with one row of each group of near-duplicates, the one with the smallest id.
+
+    Groups need whole numbers as ids, so rows go by their short names here. The few
+    different rows that share one are left out of the comparison and stay.
+    """
+    other = row_name()["b"]
+    ids = materialize(documents.groupBy(short_name().alias("row")).agg(
+        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n"), (F.min(other) < F.max(other)).alias("shared")), "row-ids")
+    texts = documents.select(short_name().alias("doc_id"), "text")
+    shared = ids.where("shared").select(F.col("row").alias("doc_id"))
+    if not shared.isEmpty():
+        texts = texts.join(shared, "doc_id", "left_anti")
+    groups = near_duplicates(texts).select(F.col("doc_id").alias("row"), "n_shingles", "component_id").distinct()
+    rows = materialize(ids.drop("shared").join(groups, "row"), "named-rows")
     first = (rows.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "row")).alias("first"))
              .select("first.row"))
-    kept = without_rows(documents, rows.join(first, "row", "left_anti").select(F.col("row").alias("doc_id")))
+    kept = without_rows(documents, rows.join(first, "row", "left_anti").select(F.col("row").alias("doc_id")), short_name())
     repeated = materialize(rows.join(first, "row", "left_semi").where("n > 1 and (id is not null or n_shingles > 0)")
                            .select(F.col("row").alias("doc_id")), "repeated-rows")
     if repeated.isEmpty():
         return kept
-    once = (documents.withColumn("__row", row_name()).join(repeated.toDF("__row"), "__row", "left_semi")
+    once = (documents.withColumn("__row", short_name()).join(repeated.toDF("__row"), "__row", "left_semi")
             .dropDuplicates(["__row"]).select(*documents.columns))
-    return without_rows(kept, repeated).unionByName(once)
+    return without_rows(kept, repeated, short_name()).unionByName(once)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm.training import Adam, fold, sample_by_class, sigmoid
+from storepulse.llm.training import Adam, fold, sample_by_class, sigmoid, stretch
 from storepulse.llm.words import slices, split_words, text_bytes
 from storepulse.sources import tables
 
@@ -110,11 +110,11 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, seed: int =
 
 def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS,
                 max_chars: int = SAMPLE_CHARS) -> dict[str, np.ndarray]:
-    """Train on at most ``per_class`` texts of each label, of at most ``max_chars`` characters each."""
+    """Train on at most ``per_class`` texts of each label, a stretch of ``max_chars`` characters of longer ones."""
     known = labels.where("quality in (0, 1)").select("doc_id", "quality")
     # The sample is drawn from the labels and broadcast, so that no text is shuffled.
     chosen = F.broadcast(sample_by_class(known, "quality", per_class))
-    sample = (documents.where(F.length("text") <= max_chars).select("doc_id", "text").join(chosen, "doc_id")
+    sample = (documents.where("text is not null").select("doc_id", stretch(max_chars).alias("text")).join(chosen, "doc_id")
               .orderBy("doc_id").select("text", "quality").toArrow())
     return train(sample.column("text").combine_chunks(), sample.column("quality").to_numpy().astype(np.float32))
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm.training import Adam, fold, sample_by_class, sigmoid
+from storepulse.llm.training import Adam, fold, sample_by_class, sigmoid, stretch
 from storepulse.llm.words import slices, split_words
 from storepulse.sources import tables
 
@@ -125,11 +125,11 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> ToxicityMod
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS,
                  max_chars: int = SAMPLE_CHARS) -> ToxicityModel:
-    """Train on at most ``per_class`` toxic and other texts each, of at most ``max_chars`` characters."""
+    """Train on at most ``per_class`` toxic and other texts each, a stretch of ``max_chars`` characters of longer ones."""
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     # The sample is drawn from the labels and broadcast, so that no text is shuffled.
     chosen = F.broadcast(sample_by_class(known, "toxic", per_class))
-    sample = (documents.where(F.length("text") <= max_chars).select("doc_id", "text").join(chosen, "doc_id")
+    sample = (documents.where("text is not null").select("doc_id", stretch(max_chars).alias("text")).join(chosen, "doc_id")
               .orderBy("doc_id").select("text", "toxic").toArrow())
     return train(sample.column("text").combine_chunks(), sample.column("toxic").to_numpy())
 

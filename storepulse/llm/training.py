@@ -28,6 +28,12 @@ def sample_by_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
             .drop("__n", "__label", "__size"))
 
 
+def stretch(max_chars: int) -> Column:
+    """``text``, or ``max_chars`` characters of a longer one from a place that a hash of ``doc_id`` picks."""
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - max_chars, F.lit(0)) + 1) + 1
+    return F.substr("text", start.cast("int"), F.lit(max_chars))
+
+
 class Adam:
     """Adam steps over a dict of arrays, changed in place."""
 

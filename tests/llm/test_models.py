@@ -119,6 +119,6 @@ def _chance(model, before: str, word: str | None) -> float:
     hashes, _ = language_model.tokens(pa.array([f"{before} {word}" if word else before]))
     ids = model.word_ids(hashes[:2])
     alone = model.of_words("alone", ids[1:], model.start[1])[0]
-    pair = model.pair_counts((ids[:1] << np.uint64(32)) | ids[1:])[0] if ids[1] != language_model.UNKNOWN_ID else 0
+    pair = model.pair_counts(ids[:1], ids[1:])[0]
     less = pair - model.pair_discounts[int(min(pair, 3)) - 1] if pair else 0
     return less / model.of_words("followed", ids[:1], 0)[0] + model.of_words("hand_on", ids[:1], 1)[0] * alone
