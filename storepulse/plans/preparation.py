@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators import cleaning, features
+from storepulse.operators import cleaning, completion, features
 from storepulse.operators.ordering import number_rows, sort_rows, tasks_for_scan
 from storepulse.schemas import CLEANED, PANEL_COLUMNS
 from storepulse.session import export_dir
@@ -106,6 +106,17 @@ SELECT store, date, weekly_sales, holiday_flag, temperature, fuel_price, cpi, un
 """
 
 
+def fill_missing_data(spark: SparkSession, tables_dir: str, table: str = "sales_complete") -> DataFrame:
+    """Fill every gap of the cleaned panel, store it in ``table`` and return it with the number of cells filled.
+
+    Rows without a date have no place in the store's series; ``<table>_undated`` keeps them.
+    """
+    panel = tables.store_sales(spark, tables_dir)
+    catalog.table_replace(completion.fill_missing(panel.where("date is not null"), tables.holiday_weeks(spark, tables_dir)), table)
+    catalog.table_replace(panel.where("date is null"), f"{table}_undated")
+    return spark.table(table)
+
+
 def sort_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned panel in store, then date order, with each row's 1-based position.
 
