@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.operators import cube, gaps, quantiles, seasonal, segments, spans
+from storepulse.operators import cube, gaps, quantiles, regions, seasonal, segments, spans
 from storepulse.plans import patterns
 from storepulse.sources import tables
 from storepulse.sources.catalog import table_replace
@@ -18,7 +18,7 @@ from tests.conftest import assert_same_rows, duckdb_rows
 from tests.helpers import d, panel
 
 
-@pytest.mark.parametrize("name, rel", [("missing_week_runs", 0), ("sales_cube", 0), ("unusual_weeks", 1e-9)])
+@pytest.mark.parametrize("name, rel", [("missing_week_runs", 0), ("sales_cube", 0), ("unusual_weeks", 1e-9), ("store_regions", 0)])
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
 def test_patterns_match_their_statement(spark, request, folder, name, rel):
     where = request.getfixturevalue(folder)
@@ -128,3 +128,29 @@ def test_new_dates_extend_the_spans(spark):
     found = {(days.index(r.from_date), days.index(r.to_date)): r.store_count for r in patterns.add_dates(later, "spans_so_far").collect()}
     assert found == {(0, 0): 3, (1, 1): 6, (2, 2): 2, (0, 1): 8, (1, 2): 7, (0, 2): 9}
     assert spans.stores_in_spans(spans.date_summaries(old.where(F.lit(False)))).collect() == []
+
+
+def _weeks(store, first, count, rate=7.0, others=()):
+    """Weekly rows of a store; on the weeks in ``others`` its unemployment differs from the region's."""
+    return [{"store": store, "date": d("2010-02-05") + dt.timedelta(weeks=week), "fuel_price": 2.5,
+             "unemployment": rate + 10 * store if week in others else rate} for week in range(first, first + count)]
+
+
+def test_regions_need_enough_shared_and_equal_dates(spark):
+    rows = [*_weeks(5, 0, 20), *_weeks(7, 10, 20), *_weeks(8, 20, 20),  # a chain: 5 and 8 share no date
+            *_weeks(9, 31, 9),                                          # nine dates are too few
+            *_weeks(20, 0, 20, 8.0), *_weeks(21, 0, 20, 8.0, {3, 4}), *_weeks(22, 0, 20, 8.0, {5, 6, 7}),
+            {"store": 30, "date": None, "fuel_price": 2.5, "unemployment": 7.0},
+            *({**row, "fuel_price": float("nan")} for row in _weeks(31, 0, 20)),
+            {"store": 21, "date": d("2010-02-05") + dt.timedelta(weeks=3), "fuel_price": 9.0, "unemployment": 8.0}]
+    frame = panel(spark, rows + rows[::3]).repartition(5)
+    found = {r.store: (r.region, r.store_count) for r in regions.store_regions(frame).collect()}
+    assert found == {5: (5, 3), 7: (5, 3), 8: (5, 3), 9: (9, 1), 20: (20, 2), 21: (20, 2), 22: (22, 1), 30: (30, 1), 31: (31, 1)}
+    assert regions.store_regions(frame.limit(0)).collect() == []
+
+
+def test_regions_find_links_that_no_smallest_store_shows(spark):
+    # Stores 3 and 4 always agree; on every date 1 or 2 has their indicators too, but each only every other week.
+    odd, even = set(range(1, 30, 2)), set(range(0, 30, 2))
+    rows = [*_weeks(1, 0, 30, others=odd), *_weeks(2, 0, 30, others=even), *_weeks(3, 0, 30), *_weeks(4, 0, 30)]
+    assert {r.store: r.region for r in regions.store_regions(panel(spark, rows)).collect()} == {1: 1, 2: 2, 3: 3, 4: 3}
