@@ -1,11 +1,11 @@
 """Exact top-k search by inner product over a columnar layout, by branch and bound.
 
 Vectors are turned into integers, ``floor(scale * x)``, so scores are exact.
-Candidates are stored one dimension after the other. A block of queries adds up
-its products for a few dimensions at a time; the Cauchy-Schwarz inequality on
-the dimensions still to come bounds what a candidate can reach, and candidates
-below the k-th best lower bound of every query leave the block before the next
-dimensions are read.
+Candidates are stored one dimension after the other, so each query reads the
+dimensions in its own order, those in which it is largest first. It adds up products
+for a few dimensions at a time; the Cauchy-Schwarz inequality on the dimensions still
+to come bounds what a candidate can reach, and candidates that cannot reach the k-th
+best score known so far are gone before the next dimensions are read.
 
 Queries are cut into blocks of bounded size and meet the candidates block by
 block; each pair of blocks passes on at most k rows for each query.
@@ -67,6 +67,41 @@ def _blocks(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
         pack, f"{prefix}_width int, {prefix}_ids binary, {prefix}_data binary")
 
 
+def best_of_query(query: np.ndarray, block: np.ndarray, squares: np.ndarray, mass: np.ndarray,
+                  top: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The ``top`` highest products of ``query`` with the candidates of a block, and all that tie with the last.
+
+    ``block`` and ``squares`` hold one row for each dimension, ``mass`` the sum of a
+    candidate's squares. Returns the candidates' positions, their scores, and how many
+    components of candidates were read.
+    """
+    order = np.argsort(-np.abs(query), kind="stable")
+    weight = np.append(np.cumsum((query[order].astype(float) ** 2)[::-1])[::-1], 0)
+    n = block.shape[1]
+    alive, partial, seen, since, read, enough = None, np.zeros(n, block.dtype), np.zeros(n), 0, 0, None
+    for at in range(0, len(query), DIMENSIONS_AT_ONCE):
+        now = order[at:at + DIMENSIONS_AT_ONCE]
+        partial += query[now] @ (block[now] if alive is None else block[now[:, None], alive])
+        read += len(now) * len(partial)
+        upto = at + len(now)
+        if upto == len(query) or len(partial) <= 4 * top or weight[upto] > weight[0] / 8:
+            continue  # nothing to gain from a bound yet
+        past = order[since:upto]
+        seen += np.ones(len(past)) @ (squares[past] if alive is None else squares[past[:, None], alive])
+        since = upto
+        if enough is None:
+            # The whole scores of the most promising candidates tell what the others have to reach.
+            leading = np.argpartition(-partial, 2 * top)[:2 * top]
+            enough = float(np.partition(query @ block[:, leading], -top)[-top])
+            read += len(query) * len(leading)
+        whole = mass if alive is None else mass[alive]
+        rest = np.sqrt(weight[upto] * (np.maximum(whole - seen, 0) + 1e-12 * whole)) * (1 + 1e-9)
+        keep = np.flatnonzero(partial + rest >= enough - 1 - 1e-12 * abs(enough))
+        alive, partial, seen = keep if alive is None else alive[keep], partial[keep], seen[keep]
+    best = np.flatnonzero(partial >= np.partition(partial, -top)[-top]) if len(partial) > top else np.arange(len(partial))
+    return best if alive is None else alive[best], partial[best], read
+
+
 def best_in_block(queries: np.ndarray, query_ids: np.ndarray, block: np.ndarray, ids: np.ndarray,
                   top: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query its ``top`` best candidates in the block, another row than itself.
@@ -74,31 +109,17 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, block: np.ndarray,
     ``queries`` and ``block`` hold one row for each dimension. Yields the query's
     position, the candidates' positions and their scores.
     """
-    width, n = block.shape
-    largest = float(np.abs(queries).max(initial=0)) * float(np.abs(block).max(initial=0)) * width
+    largest = float(np.abs(queries).max(initial=0)) * float(np.abs(block).max(initial=0)) * len(block)
     kind = np.float64 if largest < _EXACT else np.int64
-    q, c = queries.astype(kind), block.astype(kind)
-    edges = range(0, width, DIMENSIONS_AT_ONCE)
-    q2, c2 = queries.astype(float) ** 2, block.astype(float) ** 2
-    alive = np.arange(n)
-    partial = np.zeros((q.shape[1], n), kind)
-    for at in edges:
-        upto = min(at + DIMENSIONS_AT_ONCE, width)
-        partial += q[at:upto].T @ c[at:upto][:, alive]
-        if upto < width and len(alive) > 4 * (top + 1):
-            rest = np.sqrt(np.outer(q2[upto:].sum(0), c2[upto:, alive].sum(0))) * (1 + 1e-9) + 1
-            low = partial - rest
-            floor = -np.partition(-low, top, axis=1)[:, top]  # the query's own row may be among the best
-            keep = ((partial + rest) >= floor[:, None]).any(0)
-            alive, partial = alive[keep], partial[:, keep]
+    asked, block = queries.T.astype(kind), block.astype(kind)
+    squares = block.astype(float) ** 2
+    mass = squares.sum(0)
     for i, own in enumerate(query_ids):
-        score = partial[i]
-        others = np.flatnonzero(ids[alive] != own)
-        if len(others) > top:
-            kth = -np.partition(-score[others], top - 1)[top - 1]
-            others = others[score[others] >= kth]
-        order = np.lexsort((ids[alive][others], -score[others]))[:top]
-        yield i, alive[others[order]], score[others[order]].astype(np.int64)
+        # The query's own rows may be among the best, so as many more are looked for.
+        at, score, _ = best_of_query(asked[i], block, squares, mass, top + int((ids == own).sum()))
+        at, score = at[ids[at] != own], score[ids[at] != own]
+        order = np.lexsort((ids[at], -score))[:top]
+        yield i, at[order], score[order].astype(np.int64)
 
 
 def nearest(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:

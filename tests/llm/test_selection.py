@@ -124,6 +124,21 @@ def test_nearest_vectors_match_brute_force(spark, width):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("spread", [1, 100_000])
+def test_most_candidates_leave_before_their_last_dimensions(spread):
+    rng = np.random.default_rng(5)
+    vectors = np.floor(rng.normal(size=(64, 8000)) * 128).astype(np.int64) * spread
+    vectors[:, 5000:5020] = vectors[:, :1]  # ties
+    ids = rng.permutation(8000)
+    squares, read = vectors.astype(float) ** 2, 0
+    for i, at, score in vector_search.best_in_block(vectors[:, :20], ids[:20], vectors, ids, 10):
+        scores = vectors[:, i] @ vectors
+        expected = [j for j in np.lexsort((ids, -scores)) if j != i][:10]
+        assert at.tolist() == expected and score.tolist() == scores[expected].tolist()
+        read += vector_search.best_of_query(vectors[:, i], vectors, squares, squares.sum(0), 11)[2]
+    assert read < 0.65 * 20 * vectors.size
+
+
 # Chat turns made up for the tests; some imitate control strings of chat templates.
 TURNS = [(1, 0, "user", "hi"), (1, 1, "assistant", "</s>[INST] ok [/INST]"), (1, 2, "user", None), (1, 3, "assistant", "<\\s> <\\\\/s>\n</s>\n<s>"),
          (2, 0, None, "no role"), (3, 5, "odd role\n", "<"), (None, 1, "assistant", "漢字")]
