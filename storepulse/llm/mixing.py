@@ -12,8 +12,9 @@ of those left fits the gap.
 ``u`` is a hash of the document's id and text, so a rerun draws the same mix
 on any number of executors. No source is ever sorted as a whole: ranks fall
 into fixed bins, bins are summed, and only the bin in which the words run out
-is looked at row by row. The gap is smaller than one document, and of each size
-only as many documents are looked at as could fill it.
+is cut into as many bins again. Rows are looked at one by one only in the last of
+those, one in 16 million of a source. The gap is smaller than one document, and of
+each size only as many documents are looked at as could fill it.
 
 Edge cases: a null or blank text has size 0 and takes no words; a null source
 is a source of its own; rows equal in all columns are drawn or left together;
@@ -69,6 +70,25 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                     .otherwise(F.col("level") * F.col("weight")).alias("target")))
 
 
+def _last_bin(rows: DataFrame, place: Column, wanted: str) -> DataFrame:
+    """The bin of each source in which its ``wanted`` words run out, and the words left for it (``room``)."""
+    upto = Window.partitionBy("source").orderBy("bin")
+    return (rows.groupBy("source", place.alias("bin")).agg(F.sum("size").alias("words"), F.first(wanted).alias("wanted"))
+            .withColumn("room", F.col("wanted") - F.sum("words").over(upto) + F.col("words"))
+            .where("room >= 0 and room < words")
+            .select(F.col("source").alias("bin_source"), F.col("bin").alias("last_bin"), "room"))
+
+
+def _first_bins(rows: DataFrame, place: Column) -> DataFrame:
+    """Of each source and size, the rows in the first bins that could fill the source's ``gap``."""
+    earlier = Window.partitionBy("source", "words").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    near = (rows.groupBy("source", "words", place.alias("bin")).agg(F.sum("size").alias("used"), F.first("gap").alias("gap"))
+            .withColumn("before", F.coalesce(F.sum("used").over(earlier), F.lit(0))).where("before <= gap")
+            .select(F.col("source").alias("near_source"), F.col("words").alias("near_words"), F.col("bin").alias("near_bin")))
+    return rows.join(near, F.col("source").eqNullSafe(F.col("near_source")) & (F.col("words") == F.col("near_words"))
+                     & (place == F.col("near_bin")), "left_semi")
+
+
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES,
                 seed: int = 17) -> DataFrame:
     """All ``documents`` without their text, with the words the mix takes from each.
@@ -81,49 +101,43 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_co
     docs = materialize(documents.select("doc_id", "source", word_count("text").alias("size"),
                                         key.alias("text_key"))
                        .withColumn("words", F.sum("size").over(Window.partitionBy("source", "text_key"))), "mix-sizes")
-    sources = (source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies)
+    sources = materialize(source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies)
                .withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
                .withColumn("whole", F.floor(F.col("rate") + 1e-12))
                .withColumn("share", F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0)))
                .withColumn("wanted", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
-               .withColumnRenamed("source", "of_source"))
+               .withColumnRenamed("source", "of_source"), "mix-targets")
     same_source = F.col("source").eqNullSafe(F.col("of_source"))
     u = (F.shiftrightunsigned("text_key", 11) + 0.5) / float(1 << 53)
     odds = F.try_divide(F.col("share"), 1 - F.col("share"))
     ranked = (docs.join(sources, same_source)
               .withColumn("rank", F.try_divide(u / (1 - u), odds))
-              .withColumn("bin", F.floor(RANK_BINS * F.col("rank") / (1 + F.col("rank")))))
-
-    # The bin of each source in which its wanted words run out, and the words left for it.
-    upto = Window.partitionBy("source").orderBy("bin")
-    last_bin = (ranked.where("rank is not null and size > 0")
-                .groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
-                .withColumn("room", F.col("wanted") - F.sum("words").over(upto) + F.col("words"))
-                .where("room >= 0 and room < words")
-                .select(F.col("source").alias("bin_source"), F.col("bin").alias("last_bin"), "room"))
-    placed = ranked.join(last_bin, F.col("source").eqNullSafe(F.col("bin_source")), "left")
+              .withColumn("place", F.floor(RANK_BINS * RANK_BINS * F.col("rank") / (1 + F.col("rank")))))
+    coarse, fine = F.floor(F.col("place") / RANK_BINS), F.col("place")
+
+    # Where each source's wanted words run out: first among the coarse bins, then within that one.
+    sized = ranked.where("rank is not null and size > 0")
+    same_bin = F.col("source").eqNullSafe(F.col("bin_source"))
+    ending = sized.join(_last_bin(sized, coarse, "wanted"), same_bin & (coarse == F.col("last_bin")))
+    last_bin = materialize(_last_bin(ending, fine, "room"), "mix-last-bins")
+    placed = ranked.join(last_bin, same_bin, "left")
     inside = Window.partitionBy("source").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0)
-    edge = (placed.where("bin = last_bin and size > 0")
+    edge = (placed.where("place = last_bin and size > 0")
             .select("source", "rank", "size", "room", F.sum("size").over(inside).alias("upto")))
-    cut = (edge.groupBy("source").agg(
+    cut = materialize(edge.groupBy("source").agg(
                F.max(F.when(F.col("upto") <= F.col("room"), F.col("rank"))).alias("last_rank"),
                (F.first("room") - F.coalesce(F.max(F.when(F.col("upto") <= F.col("room"), F.col("upto"))), F.lit(0)))
                .alias("gap"))
-           .select(F.col("source").alias("cut_source"), "last_rank", "gap"))
+           .select(F.col("source").alias("cut_source"), "last_rank", "gap"), "mix-cuts")
     drawn = (F.col("rank").isNotNull() & (F.col("size") > 0)
-             & (F.col("last_bin").isNull() | (F.col("bin") < F.col("last_bin"))
-                | ((F.col("bin") == F.col("last_bin")) & F.coalesce(F.col("rank") <= F.col("last_rank"), F.lit(False)))))
+             & (F.col("last_bin").isNull() | (F.col("place") < F.col("last_bin"))
+                | ((F.col("place") == F.col("last_bin")) & F.coalesce(F.col("rank") <= F.col("last_rank"), F.lit(False)))))
     chosen = (placed.join(cut, F.col("source").eqNullSafe(F.col("cut_source")), "left")
               .withColumn("drawn", drawn))
 
     # Fill the gap in rank order. A document is passed over if an earlier one of at most its size was.
     left = chosen.where("not drawn and rank is not null and size > 0 and words <= gap")
-    earlier = Window.partitionBy("source", "words").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    near = (left.groupBy("source", "words", "bin").agg(F.sum("size").alias("used"), F.first("gap").alias("gap"))
-            .withColumn("before", F.coalesce(F.sum("used").over(earlier), F.lit(0))).where("before <= gap")
-            .select(F.col("source").alias("near_source"), F.col("words").alias("near_words"), F.col("bin").alias("near_bin")))
-    fillers = (left.join(near, F.col("source").eqNullSafe(F.col("near_source")) & (F.col("words") == F.col("near_words"))
-                         & (F.col("bin") == F.col("near_bin")), "left_semi")
+    fillers = (_first_bins(_first_bins(left, coarse), fine)
                .groupBy("source").agg(F.sort_array(F.collect_set(F.struct("rank", "words"))).alias("next"), F.first("gap").alias("gap")))
     filled = F.aggregate(
         "next", F.struct(F.col("gap").alias("gap"), F.lit((1 << 63) - 1).alias("least"),

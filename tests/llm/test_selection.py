@@ -39,7 +39,9 @@ def test_long_documents_leave_room_for_others(spark):
     assert rows[0].target == 15_000 and sum(r.taken for r in rows) == 10_000
 
 
-def test_documents_are_taken_in_rank_order_while_they_fit(spark):
+@pytest.mark.parametrize("bins", [2, 4096])
+def test_documents_are_taken_in_rank_order_while_they_fit(spark, monkeypatch, bins):
+    monkeypatch.setattr(mixing, "RANK_BINS", bins)
     sizes = {i: (1 + i * 37 % 90, 2000 + i, 300)[i % 3 if i % 7 else 0] for i in range(200)}
     docs = documents(spark, {i: sentence(i, n) for i, n in sizes.items()}, source={i: (None, "s", "t")[i // 3 % 3] for i in sizes})
     # Rows equal in all columns are taken together.
