@@ -14,9 +14,12 @@ also start anywhere else, in the same text or another, is removed.
    and its snippets are streamed through it to find the repeated windows.
 4. The repeated stretches go back to every text with such a snippet.
 
-A shard holds about ``SHARD_WORDS`` words. Where one name alone has more than
-``CROWD`` different snippets (variants of a text that is copied everywhere),
-its windows are counted by their hashes instead, which no single task holds.
+A shard holds about ``SHARD_WORDS`` words. Where the different snippets of one
+name alone have more than ``CROWD_WORDS`` (variants of a text that is copied
+everywhere), their windows are counted by their hashes instead, which no single
+task holds.
+
+Rows are told apart by 128 bits, and so are snippets, by name and content.
 
 Edge cases: a null text has no words; texts shorter than a window stay as they
 are; texts that are nothing but repeats become empty, and their rows stay.
@@ -32,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from storepulse.llm.rows import row_name
 from storepulse.llm.suffix_automaton import SuffixAutomaton
 from storepulse.llm.words import Words, run_hashes, slices, span_hashes, split_words
 from storepulse.session import materialize
@@ -40,7 +44,9 @@ from storepulse.sources import tables
 WINDOW = 35
 ANCHOR = 8
 SHARD_WORDS = 200_000
-CROWD = 20_000
+CROWD_WORDS = 500_000
+SLICE_BYTES = 512 << 10
+ROW = "struct<a: long, b: long>"
 
 
 def _least(one, two, apart: int):
@@ -88,7 +94,7 @@ def snippets(words: Words, window: int = WINDOW) -> tuple[np.ndarray, ...]:
 def _find_snippets(window: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 words = split_words(part.column("text"))
                 start, count, name, content, inner = snippets(words, window)
                 text = np.searchsorted(words.first, start, "right") - 1
@@ -105,7 +111,7 @@ def _read_snippets(window: int):
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 words, rows = split_words(part.column("text")), []
                 for first, listed in zip(words.first.tolist(), part.column("listed").to_pylist()):
                     for s in listed:
@@ -128,13 +134,12 @@ def _stretches(repeated: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
 
 def _match_shard(window: int):
     def match(shard: pa.Table) -> pa.Table:
-        sequences = [np.frombuffer(w.as_buffer(), np.uint64).tolist() for w in shard.column("words")]
+        sequences = [np.frombuffer(w.as_buffer(), np.uint64) for w in shard.column("words")]
         automaton = SuffixAutomaton(sequences, shard.column("copies").to_pylist())
-        rows = [(content, a, b) for content, sequence in zip(shard.column("content").to_pylist(), sequences)
+        rows = [(at, a, b) for at, sequence in enumerate(sequences)
                 for a, b in _stretches(np.array(automaton.repeated_windows(sequence, window)), window)]
-        columns = list(zip(*rows)) or [[], [], []]
-        return pa.table([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.int32()) for c in columns[1:])],
-                        ["content", "from", "to"])
+        at, begin, end = np.array(rows, np.int32).reshape(-1, 3).T
+        return shard.select(["name", "content"]).take(pa.array(at)).append_column("from", pa.array(begin)).append_column("to", pa.array(end))
 
     return match
 
@@ -142,25 +147,26 @@ def _match_shard(window: int):
 def _list_windows(window: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content, copies, words in zip(batch.column("content"), batch.column("copies"), batch.column("words")):
+            for row, words in enumerate(batch.column("words")):
                 hashes = run_hashes(np.frombuffer(words.as_buffer(), np.uint64), window).view(np.int64)
-                n = len(hashes)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, content.as_py())), pa.array(np.full(n, copies.as_py())), pa.array(np.arange(n, dtype=np.int32)),
-                     pa.array(hashes)], ["content", "copies", "from", "hash"])
+                snippet = batch.select(["name", "content", "copies"]).take(pa.array(np.full(len(hashes), row)))
+                yield pa.RecordBatch.from_arrays([*snippet.columns, pa.array(np.arange(len(hashes), dtype=np.int32)), pa.array(hashes)],
+                                                 ["name", "content", "copies", "from", "hash"])
 
     return windows
 
 
-def repeated_stretches(texts: DataFrame, window: int = WINDOW, shard_words: int = SHARD_WORDS, crowd: int = CROWD) -> DataFrame:
-    """``key`` and ``cut``, the word ranges to remove, of every text with repeats; ``texts`` has ``key`` and ``text``."""
-    found = texts.mapInArrow(_find_snippets(window), "key long, start int, windows int, name long, content long, inner boolean")
+def repeated_stretches(texts: DataFrame, window: int = WINDOW, shard_words: int = SHARD_WORDS,
+                        crowd_words: int = CROWD_WORDS) -> DataFrame:
+    """``key`` and ``cut``, the word ranges to remove, of every text with repeats; ``texts`` has ``key`` (of type ``ROW``) and ``text``."""
+    found = texts.mapInArrow(_find_snippets(window), f"key {ROW}, start int, windows int, name long, content long, inner boolean")
     names = (found.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.max("inner").alias("inner"))
              .where("n > 1 or inner").select("name"))
     shared = materialize(found.join(names, "name", "left_semi").drop("inner"), "shared-snippets")
     different = materialize(shared.groupBy("name", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "windows")).alias("at")), "reference-snippets")
-    crowded = different.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("name", F.lit(True).alias("crowded"))
+    crowded = (different.groupBy("name").agg(F.sum(F.col("at.windows") + window - 1).alias("n")).where(F.col("n") > crowd_words)
+               .select("name", F.lit(True).alias("crowded")))
     listed = (different.join(crowded, "name", "left").groupBy(F.col("at.key").alias("key"))
               .agg(F.collect_list(F.struct("at.start", "at.windows", "name", "content", "copies",
                                            F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("listed")))
@@ -170,11 +176,11 @@ def repeated_stretches(texts: DataFrame, window: int = WINDOW, shard_words: int
     size = reference.agg(F.sum(F.length("words")) / 8).first()[0] or 0
     shard = F.pmod(F.xxhash64("name"), F.lit(int(size // shard_words) + 1)).alias("shard")
     matched = (reference.where("not crowded").groupBy(shard)
-               .applyInArrow(_match_shard(window), "content long, from int, to int"))
-    each = reference.where("crowded").mapInArrow(_list_windows(window), "content long, copies long, from int, hash long")
-    often = each.groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1").select("hash")
-    counted = each.join(often, "hash", "left_semi").select("content", "from", (F.col("from") + window).alias("to"))
-    return (shared.join(matched.union(counted), "content")
+               .applyInArrow(_match_shard(window), "name long, content long, from int, to int"))
+    each = reference.where("crowded").mapInArrow(_list_windows(window), "name long, content long, copies long, from int, hash long")
+    often = each.groupBy("name", "hash").agg(F.sum("copies").alias("n")).where("n > 1").select("name", "hash")
+    counted = each.join(often, ["name", "hash"], "left_semi").select("name", "content", "from", (F.col("from") + window).alias("to"))
+    return (shared.join(matched.union(counted), ["name", "content"])
             .groupBy("key").agg(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("from"),
                                                        (F.col("start") + F.col("to")).alias("to"))).alias("cut")))
 
@@ -182,33 +188,33 @@ def repeated_stretches(texts: DataFrame, window: int = WINDOW, shard_words: int
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without their ``__cut`` ranges; the last two columns get the words in all and removed."""
     for batch in batches:
-        texts, counts, removed = [], [], []
-        for text, cut in zip(batch.column("text"), batch.column("__cut").to_pylist()):
-            text = text.as_py()
-            words = (text or "").encode().split()
-            gone = 0
-            if cut:
-                edges = np.zeros(len(words) + 1, int)
-                for span in cut:
-                    edges[span["from"]] += 1
-                    edges[span["to"]] -= 1
-                keep = np.cumsum(edges[:-1]) == 0
-                gone = len(words) - int(keep.sum())
-                text = b" ".join([words[i] for i in np.flatnonzero(keep)]).decode()
-            texts.append(text)
-            counts.append(len(words))
-            removed.append(gone)
-        names = [n for n in batch.schema.names if n != "__cut"]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
-            + [pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], [*names, "__n_words", "__n_removed"])
+        for part in slices(batch, limit=SLICE_BYTES):
+            texts, counts, removed = [], [], []
+            for text, cut in zip(part.column("text"), part.column("__cut").to_pylist()):
+                text = text.as_py()
+                words = (text or "").encode().split()
+                gone = 0
+                if cut:
+                    edges = np.zeros(len(words) + 1, int)
+                    for span in cut:
+                        edges[span["from"]] += 1
+                        edges[span["to"]] -= 1
+                    keep = np.cumsum(edges[:-1]) == 0
+                    gone = len(words) - int(keep.sum())
+                    text = b" ".join([words[i] for i in np.flatnonzero(keep)]).decode()
+                texts.append(text)
+                counts.append(len(words))
+                removed.append(gone)
+            names = [n for n in part.schema.names if n != "__cut"]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(texts, pa.string()) if n == "text" else part.column(n) for n in names]
+                + [pa.array(counts, pa.int64()), pa.array(removed, pa.int64())], [*names, "__n_words", "__n_removed"])
 
 
 def _remove(documents: DataFrame, **options) -> DataFrame:
-    key = F.xxhash64("doc_id", "text")
-    cut = repeated_stretches(documents.select(key.alias("key"), "text"), **options).toDF("__key", "__cut")
+    cut = repeated_stretches(documents.select(row_name().alias("key"), "text"), **options).toDF("__key", "__cut")
     schema = StructType([*documents.schema.fields, StructField("__n_words", LongType()), StructField("__n_removed", LongType())])
-    return documents.withColumn("__key", key).join(cut, "__key", "left").drop("__key").mapInArrow(_cut, schema)
+    return documents.withColumn("__key", row_name()).join(cut, "__key", "left").drop("__key").mapInArrow(_cut, schema)
 
 
 def remove_repeats(documents: DataFrame, **options) -> DataFrame:

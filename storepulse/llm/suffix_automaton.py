@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 
 
@@ -9,55 +11,71 @@ class SuffixAutomaton:
     """All parts of a set of sequences, each sequence standing for ``weight`` copies of itself.
 
     Every state stands for parts that end at the same places; ``count`` is the
-    number of those places over all copies.
+    number of those places over all copies. A state's first move is kept in the
+    arrays ``word`` and ``to``; most states have no other, and only the rest need
+    a dictionary, in ``more``. That takes about 170 bytes for each word.
     """
 
-    def __init__(self, sequences: list[list[int]], weights: list[int]):
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length, self.count = [-1], [0], [0]
+    def __init__(self, sequences: list[np.ndarray], weights: list[int]):
+        self.word, self.to = array("Q", [0]), array("q", [0])
+        self.more: dict[int, dict[int, int]] = {}
+        self.link, self.length, self.count = array("q", [-1]), array("q", [0]), array("q", [0])
         for sequence, weight in zip(sequences, weights):
             last = 0
-            for word in sequence:
+            for word in sequence.tolist():
                 last = self._extend(last, word)
                 self.count[last] += weight
         for state in np.argsort(-np.array(self.length), kind="stable")[:-1].tolist():
             self.count[self.link[state]] += self.count[state]
 
-    def _add(self, length: int, moves: dict[int, int], link: int) -> int:
-        self.next.append(moves)
-        self.length.append(length)
-        self.link.append(link)
-        self.count.append(0)
-        return len(self.next) - 1
+    def _follow(self, state: int, word: int) -> int:
+        """The state that ``word`` leads to, or 0, the start, to which no word leads."""
+        if self.word[state] == word:
+            return self.to[state]
+        more = self.more.get(state)
+        return more.get(word, 0) if more else 0
+
+    def _lead(self, state: int, word: int, target: int) -> None:
+        if not self.to[state] or self.word[state] == word:
+            self.word[state], self.to[state] = word, target
+        else:
+            self.more.setdefault(state, {})[word] = target
+
+    def _add(self, length: int, link: int) -> int:
+        for column, value in ((self.word, 0), (self.to, 0), (self.length, length), (self.link, link), (self.count, 0)):
+            column.append(value)
+        return len(self.to) - 1
 
     def _split(self, state: int, word: int, target: int) -> int:
         """Give the shorter parts of ``target`` that are reached from ``state`` a state of their own."""
-        copy = self._add(self.length[state] + 1, self.next[target].copy(), self.link[target])
+        copy = self._add(self.length[state] + 1, self.link[target])
+        self.word[copy], self.to[copy] = self.word[target], self.to[target]
+        if target in self.more:
+            self.more[copy] = self.more[target].copy()
         self.link[target] = copy
-        while state >= 0 and self.next[state].get(word) == target:
-            self.next[state][word] = copy
+        while state >= 0 and self._follow(state, word) == target:
+            self._lead(state, word, copy)
             state = self.link[state]
         return copy
 
     def _extend(self, last: int, word: int) -> int:
-        moves, length = self.next, self.length
-        known = moves[last].get(word)
-        if known is not None:
+        length = self.length
+        known = self._follow(last, word)
+        if known:
             return known if length[known] == length[last] + 1 else self._split(last, word, known)
-        new, state = self._add(length[last] + 1, {}, 0), last
-        while state >= 0 and word not in moves[state]:
-            moves[state][word] = new
+        new, state, target = self._add(length[last] + 1, 0), last, 0
+        while state >= 0 and not (target := self._follow(state, word)):
+            self._lead(state, word, new)
             state = self.link[state]
         if state >= 0:
-            target = moves[state][word]
             self.link[new] = target if length[target] == length[state] + 1 else self._split(state, word, target)
         return new
 
-    def repeated_windows(self, sequence: list[int], size: int) -> list[bool]:
+    def repeated_windows(self, sequence: np.ndarray, size: int) -> list[bool]:
         """For each run of ``size`` words of a known sequence, whether it occurs more than once in all."""
         state, found = 0, []
-        for at, word in enumerate(sequence, 1):
-            state = self.next[state][word]
+        for at, word in enumerate(sequence.tolist(), 1):
+            state = self._follow(state, word)
             while self.length[self.link[state]] >= size:
                 state = self.link[state]
             if at >= size:

@@ -8,8 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from storepulse.llm import near_duplicates, substring_dedup
+from storepulse.llm import near_duplicates, rows, substring_dedup
 from storepulse.llm.suffix_automaton import SuffixAutomaton
 from storepulse.operators.components import connected_components
 from tests.llm.conftest import documents, sentence
@@ -90,7 +91,7 @@ def _without_repeats(texts, window=35):
     return out
 
 
-@pytest.mark.parametrize("options", [{}, {"crowd": 1}, {"shard_words": 100}])
+@pytest.mark.parametrize("options", [{}, {"crowd_words": 1}, {"shard_words": 100}])
 def test_repeats_match_brute_force(spark, odd_texts, options):
     passage = sentence(5, 90)
     variants = {50 + i: f"{sentence(i, 10)} {_edited(passage, i % 3, i)} {sentence(90 + i, 10)}" for i in range(12)}
@@ -105,6 +106,12 @@ def test_lines_repeated_in_one_document_go(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text.encode().split()) for r in found} == _without_repeats(texts)
 
 
+def test_rows_that_share_half_of_their_name_are_cut_apart(spark, odd_texts, monkeypatch):
+    monkeypatch.setattr(rows, "short_name", lambda: F.lit(1).cast("long"))
+    found = substring_dedup.remove_repeats(documents(spark, odd_texts)).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, (r.text or "").encode().split()) for r in found} == _without_repeats(odd_texts)
+
+
 def test_texts_without_repeats_stay_as_they_are(spark, odd_documents, odd_texts, no_documents):
     cut = substring_dedup.cut_repeats(odd_documents)
     assert cut.schema.names == odd_documents.schema.names
@@ -116,14 +123,14 @@ def test_texts_without_repeats_stay_as_they_are(spark, odd_documents, odd_texts,
 
 def test_automaton_counts_windows():
     rng = np.random.default_rng(0)
-    sequences = [rng.integers(0, 3, 40).tolist() for _ in range(8)]
+    sequences = [rng.integers(0, 3, 40, np.uint64) for _ in range(8)]
     weights = [1, 1, 2, 1, 1, 1, 1, 3]
     automaton = SuffixAutomaton(sequences, weights)
     for size in (1, 4, 7):
         seen = Counter()
-        for s, w in zip(sequences, weights):
+        for s, w in zip(map(np.ndarray.tolist, sequences), weights):
             seen.update({tuple(s[k:k + size]): 0 for k in range(len(s) - size + 1)})
             for k in range(len(s) - size + 1):
                 seen[tuple(s[k:k + size])] += w
         for s in sequences:
-            assert automaton.repeated_windows(s, size) == [seen[tuple(s[k:k + size])] > 1 for k in range(len(s) - size + 1)]
+            assert automaton.repeated_windows(s, size) == [seen[tuple(s[k:k + size].tolist())] > 1 for k in range(len(s) - size + 1)]
