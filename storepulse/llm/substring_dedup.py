@@ -43,8 +43,8 @@ from storepulse.sources import tables
 
 WINDOW = 35
 ANCHOR = 8
-SHARD_WORDS = 200_000
-CROWD_WORDS = 500_000
+SHARD_WORDS = 100_000
+CROWD_WORDS = 250_000
 SLICE_BYTES = 512 << 10
 ROW = "struct<a: long, b: long>"
 
@@ -134,7 +134,7 @@ def _stretches(repeated: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
 
 def _match_shard(window: int):
     def match(shard: pa.Table) -> pa.Table:
-        sequences = [np.frombuffer(w.as_buffer(), np.uint64) for w in shard.column("words")]
+        sequences = [np.frombuffer(w.as_buffer(), np.uint64).tolist() for w in shard.column("words")]
         automaton = SuffixAutomaton(sequences, shard.column("copies").to_pylist())
         rows = [(at, a, b) for at, sequence in enumerate(sequences)
                 for a, b in _stretches(np.array(automaton.repeated_windows(sequence, window)), window)]
