@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from storepulse.functions import calendar as cal
 from storepulse.functions import exact
 from storepulse.operators import features, versions
+from storepulse.operators.ordering import BROADCAST_ROW_LIMIT
 from storepulse.schemas import CLEANING_PLACES, FEATURES
 from storepulse.session import materialize, temporary_copies
 from storepulse.sources import catalog
@@ -59,18 +60,22 @@ def apply_exports(delivered: DataFrame, table: str, batch: str) -> None:
     """Bring ``table`` up to date with a batch of delivered versions and log the parts it rewrites.
 
     Only the parts that the batch has rows for are read. The list of parts has one
-    entry for each month, whatever the number of rows.
+    entry for each month, whatever the number of rows. ``delivered`` is read twice:
+    for that list and for its rows.
     """
     spark = delivered.sparkSession
     with temporary_copies(spark):
-        candidates = materialize(feature_candidates(delivered), "feature-candidates")
-        current = _in_parts(spark.table(table), candidates.select(*PARTS).distinct().collect())
-        changes = materialize(changed_rows(candidates, current), "feature-changes")
+        touched = delivered.select(cal.year_of("date").alias("year"), cal.month_of("date").alias("month")).distinct().collect()
+        current = _in_parts(spark.table(table), touched)
+        changes = materialize(changed_rows(feature_candidates(delivered), current), "feature-changes")
         counts = changes.groupBy(*PARTS).agg(F.count_if("is_new").alias("new_rows"), F.count_if(~F.col("is_new")).alias("changed_rows"))
         log = counts.collect()
         if not log:
             return
-        kept = _in_parts(current, log).join(changes, list(versions.KEY), "left_anti")
-        merged = materialize(kept.unionByName(changes.drop("is_new")), "feature-parts")
-        catalog.replace_parts(merged, table, PARTS)
+        # New rows replace none, so only the changed ones are looked up among the stored rows.
+        replaced = changes.where(~F.col("is_new")).select(*versions.KEY)
+        if sum(part.changed_rows for part in log) <= BROADCAST_ROW_LIMIT:
+            replaced = F.broadcast(replaced)
+        kept = _in_parts(current, log).join(replaced, list(versions.KEY), "left_anti")
+        catalog.replace_parts(kept.unionByName(changes.drop("is_new")), table, PARTS)
         catalog.table_append(spark.createDataFrame([(batch, *row) for row in log], LOG_SCHEMA), f"{table}_log")

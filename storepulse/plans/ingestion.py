@@ -18,7 +18,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import exact, text
@@ -94,20 +94,27 @@ def feed_to_feature_tables(spark: SparkSession, tables_dir: str, prefix: str = "
 
 
 def _dated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows loaded for the raw table with their date parsed, and as written in ``date_text``."""
-    rows = feed.loaded_rows(_classified(spark, tables_dir)).where(F.col("target_table") == RAW_TARGET).drop("target_table")
-    return rows.withColumnRenamed("date", "date_text").withColumn("date", text.parse_day_first_date("date_text"))
+    """Rows loaded for the raw table with their date parsed, and as written in ``date_text``, and their file's arrival time.
+
+    They are written once to the shared checkpoint folder: dates are parsed and arrival times found once,
+    however often the rows are read.
+    """
+    arrival = F.max("arrived_at").over(Window.partitionBy("file_path"))
+    files = tables.feed_files(spark, tables_dir).withColumn("arrived_at", arrival)
+    classified = feed.classify_lines(tables.feed_lines(spark, tables_dir), files, carry=["arrived_at"]).where(F.col("target_table") == RAW_TARGET)
+    dated = classified.select("outcome", "file_path", "line_no", "store", F.col("date").alias("date_text"), *PANEL_COLUMNS[2:],
+                              text.parse_day_first_date("date").alias("date"), "arrived_at")
+    return materialize(dated, "dated-feed").where(F.col("outcome") == "loaded").drop("outcome")
 
 
-def _with_arrival(dated: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows with a store and a date, with the time at which their file arrived."""
-    arrivals = tables.feed_files(spark, tables_dir).groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
-    return dated.where("store is not null and date is not null").drop("date_text").join(arrivals, "file_path")
+def _delivered(dated: DataFrame) -> DataFrame:
+    """The dated rows that have a store and a date."""
+    return dated.where("store is not null and date is not null").drop("date_text")
 
 
 def delivered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every store-week that the listed exports deliver, with its arrival time."""
-    return _with_arrival(_dated_rows(spark, tables_dir), spark, tables_dir)
+    return _delivered(_dated_rows(spark, tables_dir))
 
 
 def sales_as_known(spark: SparkSession, tables_dir: str, table: str = "sales_versions") -> DataFrame:
@@ -134,7 +141,7 @@ def feature_upsert(spark: SparkSession, tables_dir: str, table: str = "live_feat
     """
     upsert.create_feature_table(spark, table)
     with temporary_copies(spark):
-        delivered = materialize(delivered_rows(spark, tables_dir).withColumn("arrived_at", F.col("arrived_at").cast("timestamp")), "delivered")
+        delivered = delivered_rows(spark, tables_dir).withColumn("arrived_at", F.col("arrived_at").cast("timestamp"))
         ends = delivered.agg(F.percentile_approx(F.unix_micros("arrived_at"), [i / batches for i in range(1, batches + 1)])).first()[0] or []
         start = None
         for number, end in enumerate(sorted(set(ends)), 1):
@@ -155,8 +162,8 @@ def merge_sales_feed(spark: SparkSession, tables_dir: str, table: str = "current
     with temporary_copies(spark):
         dated = _dated_rows(spark, tables_dir)
         usable = F.col("store").isNotNull() & F.col("date").isNotNull()
-        catalog.table_replace(dated.where(~usable).drop("date").withColumnRenamed("date_text", "date"), f"{table}_set_aside")
-        delivered = _with_arrival(dated, spark, tables_dir)
+        catalog.table_replace(dated.where(~usable).drop("date", "arrived_at").withColumnRenamed("date_text", "date"), f"{table}_set_aside")
+        delivered = _delivered(dated)
         catalog.table_replace(versions.current_versions(delivered), table)
         catalog.table_replace(versions.replaced_versions(delivered, spark.table(table)), f"{table}_history")
     return spark.table(table).select(*PANEL_COLUMNS, "file_path", "line_no", "version_count")

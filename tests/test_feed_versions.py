@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storepulse.operators import upsert, versions
 from storepulse.plans import ingestion
 from storepulse.schemas import FEATURES, PANEL_COLUMNS
+from storepulse.session import materialize
 from storepulse.sources.catalog import table_location
 from tests.conftest import assert_same_rows, duckdb_rows
 from tests.helpers import d
@@ -87,6 +88,27 @@ def test_only_changed_parts_are_rewritten(spark):
     assert sales() == {(1, "2011-11-25"): None, (2, "2011-11-25"): 6.0, (1, "2011-12-30"): 7.0, (3, "2012-01-06"): 1.0}
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_batch_saves_only_the_rows_it_changes(spark, monkeypatch, broadcast_rows):
+    table, saved = f"features_saved_once_{broadcast_rows}", []
+
+    def counted(rows, label):
+        copy = materialize(rows, label)
+        saved.append(copy.count())
+        return copy
+
+    upsert.create_feature_table(spark, table)
+    stores = [(store, "2011-11-25", 5.0, at(1), "a", store) for store in range(50)]
+    upsert.apply_exports(delivered(spark, *stores), table, "first")
+    monkeypatch.setattr(upsert, "materialize", counted)
+    monkeypatch.setattr(upsert, "BROADCAST_ROW_LIMIT", broadcast_rows)
+    upsert.apply_exports(delivered(spark, (7, "2011-11-25", 6.0, at(2), "b", 1), (8, "2011-11-25", 5.0, at(2), "b", 2),
+                                   (50, "2011-11-25", 9.0, at(2), "b", 3)), table, "second")
+    assert sum(saved) == 2
+    assert {r.store: r.weekly_sales for r in spark.table(table).collect()} == {**dict.fromkeys(range(50), 5.0), 7: 6.0, 50: 9.0}
+    assert spark.table(table).count() == 51
+
+
 @pytest.mark.parametrize("batches", [1, 5])
 def test_feature_table_equals_a_full_rebuild(spark, odd_dir, batches):
     found = ingestion.feature_upsert(spark, odd_dir, "odd_features", batches)
